@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -43,7 +44,7 @@ def build_session(master: str | None = None, app_name: str = "vigil",
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply the runtime-settable defaults to an existing session."""
     for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
     return spark
@@ -69,3 +70,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Used where a small intermediate feeds several jobs (for example the
+    quantile pass that sets range boundaries and the pass that uses them), so
+    its upstream plan runs once and a lost executor recomputes from the
+    checkpoint rather than from the sources.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
