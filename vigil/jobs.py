@@ -185,5 +185,32 @@ def approx_distinct_entities(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_distinct_entities(read_source(spark, root, "chartevents"))
 
 
+def train_test_split(spark: SparkSession, root: str, seed: int = 200) -> DataFrame:
+    """Seeded 80/20 split of the 6-hour feature stays into train and test."""
+    from vigil.models import prep
+    return prep.train_test_split(_pipeline(spark, root).features(6), "icustay_id", 0.2, seed)
+
+
+def entity_split(spark: SparkSession, root: str, seed: int = 200) -> DataFrame:
+    """Seeded 60/20/20 split of the sequence-input stays into train, validation and test."""
+    from vigil.models import prep
+    return prep.entity_split(_pipeline(spark, root).sequence_input, "icustay_id", (0.6, 0.2, 0.2), seed)
+
+
+def pivot_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per vital sign, one row per stay with its values at hours 0 to 6 and the death label."""
+    from vigil.models import prep
+    from vigil.plans import specs
+    return prep.pivot_hours(_pipeline(spark, root).sequence_input, specs.SEQUENCE_SIGNALS, specs.SEQUENCE_HOURS)
+
+
+def sequence_tensor(spark: SparkSession, root: str) -> DataFrame:
+    """One ordered 7 x 6 matrix of hourly vitals per stay with the death label."""
+    from vigil.models import prep
+    from vigil.plans import specs
+    return prep.sequence_tensor(_pipeline(spark, root).sequence_input, specs.SEQUENCE_SIGNALS,
+                                specs.SEQUENCE_HOURS)
+
+
 __all__ = [name for name, obj in dict(globals()).items()
            if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]

@@ -26,16 +26,18 @@ def _buckets(df: DataFrame, order_col: str, n: int | None) -> Column:
 
 
 def running_sum(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str],
-                descending: bool = False, out_prefix: str = "cum_", n_buckets: int | None = None) -> DataFrame:
+                descending: bool = False, out_prefix: str = "cum_", n_buckets: int | None = None,
+                tie_col: str | None = None) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` along ``order_col`` within each group.
 
-    ``order_col`` must be numeric and unique within a group.
+    ``order_col`` must be numeric; (``order_col``, ``tie_col``) must be unique within a group.
     """
     g = list(group_cols)
     b = _buckets(df, order_col, n_buckets)
     rows = df.withColumn("_bucket", (-b if descending else b))
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    w = Window.partitionBy(*g, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [order_col] + ([tie_col] if tie_col else [])
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in cols]
+    w = Window.partitionBy(*g, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for v in value_cols:
         rows = rows.withColumn(out_prefix + v, F.sum(v).over(w))
     totals = rows.groupBy(*g, "_bucket").agg(*[F.sum(v).alias("_tot_" + v) for v in value_cols])

@@ -1,9 +1,11 @@
 """The clinical pipeline as one object with lazily built, shareable stages.
 
-Each property returns a lazy DataFrame built once per pipeline object, so
-every consumer of a stage shares the same plan node (and Spark reuses its
-exchanges). ``ClinicalPipeline.from_parquet`` reads the raw extracts from a
-folder; ``refresh`` in :mod:`vigil.plans.refresh` writes every stage.
+Each property returns a DataFrame built once per pipeline object, so every
+consumer of a stage shares it. The cohort and the panel are each read by many
+later stages, so by default they are materialized once (a reliable checkpoint
+in the shared checkpoint folder); everything else stays lazy.
+``ClinicalPipeline.from_parquet`` reads the raw extracts from a folder;
+:mod:`vigil.plans.refresh` writes every stage as a table.
 """
 
 from __future__ import annotations
@@ -16,20 +18,26 @@ from vigil.plans import cohort as cohort_plan
 from vigil.plans import gas as gas_plan
 from vigil.plans import hourly as hourly_plan
 from vigil.plans import panel as panel_plan
+from vigil.session import cut_lineage
 from vigil.sources.tables import Sources
 
 
 class ClinicalPipeline:
     """Raw extracts in, cohort / hourly tables / panel / features out."""
 
-    def __init__(self, sources: Sources, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, sources: Sources, overrides: dict[str, DataFrame] | None = None,
+                 materialize: bool = True):
         self.sources = sources
         # stages already stored elsewhere (read back instead of recomputed)
         self._overrides = dict(overrides or {})
+        self.materialize = materialize
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, root: str) -> "ClinicalPipeline":
-        return cls(Sources.from_parquet(spark, root))
+    def from_parquet(cls, spark: SparkSession, root: str, materialize: bool = True) -> "ClinicalPipeline":
+        return cls(Sources.from_parquet(spark, root), materialize=materialize)
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialize else df
 
     def _stage(self, name: str, build) -> DataFrame:
         if name in self._overrides:
@@ -39,8 +47,8 @@ class ClinicalPipeline:
     @cached_property
     def cohort(self) -> DataFrame:
         s = self.sources
-        return self._stage("cohort", lambda: cohort_plan.build_cohort(
-            s.patients, s.admissions, s.icustays, s.chartevents))
+        return self._stage("cohort", lambda: self._shared(cohort_plan.build_cohort(
+            s.patients, s.admissions, s.icustays, s.chartevents)))
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -80,8 +88,8 @@ class ClinicalPipeline:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self._stage("panel", lambda: panel_plan.hourly_panel(
-            self.grid, self.vitals, self.gcs, self.urine, self.labs, self.arterial_gas))
+        return self._stage("panel", lambda: self._shared(panel_plan.hourly_panel(
+            self.grid, self.vitals, self.gcs, self.urine, self.labs, self.arterial_gas)))
 
     def features(self, horizon: int = 6) -> DataFrame:
         return self._stage(f"features_{horizon}h",
