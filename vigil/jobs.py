@@ -212,5 +212,25 @@ def sequence_tensor(spark: SparkSession, root: str) -> DataFrame:
                                 specs.SEQUENCE_HOURS)
 
 
+def load_source_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Typed ingest of the seven raw extracts with quarantine and repeat collapse; one row per table."""
+    from vigil.session import scratch_path
+    from vigil.sources.ingest import load_source_tables as load
+
+    return load(spark, root, out_root or scratch_path(spark, "sources"))
+
+
+def refresh_derived_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild the twelve derived tables in dependency order; one row per table with its row count."""
+    import uuid
+
+    from vigil.plans.refresh import refresh_derived_tables as refresh
+    from vigil.session import scratch_path
+    from vigil.sources.tables import Sources
+
+    target = out_root or scratch_path(spark, "derived", uuid.uuid4().hex[:12])
+    return refresh(spark, Sources.from_parquet(spark, root), target)
+
+
 __all__ = [name for name, obj in dict(globals()).items()
            if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]
