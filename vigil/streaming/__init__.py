@@ -1 +1 @@
-"""streaming"""
+"""Continuously maintained hourly tables and stay bounds over arriving event rows."""
