@@ -2,8 +2,10 @@
 
 A table is written to a staging folder beside its final path and then
 renamed into place, so readers and restarted jobs see either the old table
-or the whole new one, never a partial or doubled one. Paths are handled with
-the Hadoop FileSystem API of the session, so they work on any shared store.
+or the whole new one, never a partial or doubled one. The replaced version is
+renamed to ``<path>.previous-<id>`` and kept for rollback; removing old
+versions is left to the store's retention policy. Paths are handled with the
+Hadoop FileSystem API of the session, so they work on any shared store.
 """
 
 from __future__ import annotations
@@ -32,11 +34,8 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     fs, final = _fs(spark, path)
     _, stage = _fs(spark, staging)
     if fs.exists(final):
-        # keep the old version until the new one is in place
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.old-{uuid.uuid4().hex[:12]}")
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
         fs.rename(final, old)
-        fs.rename(stage, final)
-        fs.delete(old, True)
-    else:
-        fs.rename(stage, final)
+    fs.rename(stage, final)
     return spark.read.parquet(path)
