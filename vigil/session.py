@@ -73,12 +73,17 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a reader of it.
 
-    Used where a small intermediate feeds several jobs (for example the
-    quantile pass that sets range boundaries and the pass that uses them), so
-    its upstream plan runs once and a lost executor recomputes from the
-    checkpoint rather than from the sources.
+    Used where an intermediate feeds several later jobs (the cohort, the
+    panel, the quantile pass that sets range boundaries and the pass that uses
+    them): its plan runs once, later plans start from a columnar scan with
+    statistics, and a lost executor re-reads the written files instead of
+    recomputing from the sources.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
