@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from vigil.functions import age_years, ceil_hour, discretize, gcs_score, oxygenation, relative_hour, text_flag
 

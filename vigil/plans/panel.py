@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vigil.operators.reshape import horizon_aggregate
 from vigil.operators.temporal import join_panel
 from vigil.plans import specs
-from vigil.plans.cohort import included
 
 PANEL_COLUMNS = [
     "subject_id", "hadm_id", "icustay_id", "hr", "heartrate", "sysbp", "diabp", "meanbp", "resprate",
@@ -80,5 +79,3 @@ def sequence_input(panel: DataFrame, cohort: DataFrame, hours=specs.SEQUENCE_HOU
     return rows.join(cohort.select("icustay_id", "hospital_expire_flag"), "icustay_id").select(
         *SEQUENCE_INPUT_COLUMNS)
 
-
-__all__ = ["hourly_panel", "stay_features", "sequence_input", "included"]
