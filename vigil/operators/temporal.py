@@ -169,6 +169,22 @@ def join_panel(grid: DataFrame, parts: Sequence[tuple[DataFrame, Sequence[str]]]
     return out
 
 
+def join_entities(stays: DataFrame, admissions: DataFrame, patients: DataFrame,
+                  admission_key: str = "hadm_id", patient_key: str = "subject_id") -> DataFrame:
+    """Inner equi-joins up the hierarchy: stay -> admission -> patient (rows without a parent drop)."""
+    return stays.join(admissions, admission_key, "inner").join(patients, patient_key, "inner")
+
+
+def attach_cohort(events: DataFrame, cohort: DataFrame, key: str, cohort_cols: Sequence[str]) -> DataFrame:
+    """Events of the cohort's entities with the listed cohort columns (an inner equi-join on ``key``).
+
+    The join is left to adaptive execution: the cohort is broadcast only when
+    its measured size is under the broadcast threshold, and skewed event keys
+    are split otherwise.
+    """
+    return events.join(cohort.select(key, *cohort_cols), key, "inner")
+
+
 def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep rows whose key appears in ``ids`` (a left-semi join; ``ids`` may repeat)."""
     return df.join(ids.select(*_as_list(key)), on=_as_list(key), how="left_semi")

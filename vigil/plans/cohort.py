@@ -9,7 +9,7 @@ from vigil.functions.clinical import discretize, text_flag
 from vigil.functions.clock import (MICROS_PER_HOUR, age_years, elapsed_days, elapsed_micros,
                                    hours_between)
 from vigil.operators.cleaning import exclusion_flags, select_items, valid_outcomes
-from vigil.operators.temporal import episode_number, interval_join, observed_span, time_grid
+from vigil.operators.temporal import episode_number, interval_join, join_entities, observed_span, time_grid
 from vigil.plans import specs
 
 COHORT_COLUMNS = [
@@ -34,6 +34,24 @@ def stay_bounds(chartevents: DataFrame, icustays: DataFrame,
     return observed_span(inside, "icustay_id", "charttime", "intime_hr", "outtime_hr")
 
 
+def outcome_times(anchor: str = "intime") -> dict:
+    """Outcome columns of a stay joined to its admission and patient.
+
+    30-day death flag (date of death within 30 days of admission), ICU and
+    hospital length of stay in days, hours from ``anchor`` to in-hospital death
+    and to any death (ceilings), and the in-hospital death time itself.
+    """
+    return {
+        "thirtyday_expire_flag": F.when(F.col("dod") <= F.col("admittime") + F.expr("INTERVAL 30 DAYS"), 1)
+        .otherwise(0),
+        "icu_los": F.col("los"),
+        "hosp_los": elapsed_days("admittime", "dischtime"),
+        "hosp_deathtime_hours": hours_between(anchor, "deathtime"),
+        "deathtime_hours": hours_between(anchor, "dod"),
+        "deathtime_check": F.col("deathtime"),
+    }
+
+
 def build_cohort(patients: DataFrame, admissions: DataFrame, icustays: DataFrame, chartevents: DataFrame,
                  donor_patterns=specs.ORGAN_DONOR_PATTERNS,
                  slack_hours: float = specs.STAY_SLACK_HOURS) -> DataFrame:
@@ -50,22 +68,17 @@ def build_cohort(patients: DataFrame, admissions: DataFrame, icustays: DataFrame
     adm = admissions.select("hadm_id", "admittime", "dischtime", "deathtime", "admission_type", "ethnicity",
                             "diagnosis", "hospital_expire_flag", "has_chartevents_data")
     pat = patients.select("subject_id", "gender", "dob", "dod", "expire_flag")
-    rows = stays.join(adm, "hadm_id", "inner").join(pat, "subject_id", "inner")
+    rows = join_entities(stays, adm, pat)
     age = age_years("admittime", "dob")
     span = elapsed_micros("intime_hr", "outtime_hr")
+    outcomes = outcome_times("intime_hr")
     rows = rows.select(
         "subject_id", "hadm_id", "icustay_id", "dbsource",
         F.col("intime_hr").alias("intime"), F.col("outtime_hr").alias("outtime"),
         age.alias("age"), "gender", "ethnicity", "admission_type",
         F.col("icustay_num").cast("int").alias("icustay_num"),
         "hospital_expire_flag", "expire_flag",
-        F.when(F.col("dod") <= F.col("admittime") + F.expr("INTERVAL 30 DAYS"), 1).otherwise(0)
-        .alias("thirtyday_expire_flag"),
-        F.col("los").alias("icu_los"),
-        elapsed_days("admittime", "dischtime").alias("hosp_los"),
-        hours_between("intime_hr", "deathtime").alias("hosp_deathtime_hours"),
-        hours_between("intime_hr", "dod").alias("deathtime_hours"),
-        F.col("deathtime").alias("deathtime_check"),
+        *[expr.alias(name) for name, expr in outcomes.items()],
         # kept for the flags below
         F.col("has_chartevents_data").alias("_has_chart"),
         F.col("intime").alias("_adm_in"), F.col("outtime").alias("_adm_out"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from vigil.functions.clinical import gcs_score
 from vigil.functions.clock import relative_hour
 from vigil.operators.cleaning import all_items, drop_errors, recode_sentinels, select_items, signed_values
-from vigil.operators.reshape import pivot_events
-from vigil.operators.temporal import best_per_group, carry_forward_once, previous_within
+from vigil.operators.reshape import bucket_aggregate, pivot_events
+from vigil.operators.temporal import attach_cohort, best_per_group, carry_forward_once, previous_within
 from vigil.plans import specs
 from vigil.plans.cohort import included
 
@@ -22,8 +22,9 @@ VITAL_COLUMNS = ["icustay_id", "hr"] + [m.name for m in specs.VITALS]
 LAB_COLUMNS = ["hadm_id", "hr"] + [m.name for m in specs.LABS]
 
 
-def _stay_anchor(cohort: DataFrame, key: str) -> DataFrame:
-    return included(cohort).select(key, F.col("intime").alias("_intime"))
+def _attach(events: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
+    anchors = included(cohort).select(key, F.col("intime").alias("_intime"))
+    return attach_cohort(events, anchors, key, ["_intime"])
 
 
 def vital_rows(chartevents: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def vital_rows(chartevents: DataFrame, cohort: DataFrame) -> DataFrame:
     ev = select_items(chartevents.select("icustay_id", "itemid", "charttime", "valuenum", "error"),
                       all_items(specs.VITALS))
     ev = drop_errors(ev, "error")
-    ev = ev.join(_stay_anchor(cohort, "icustay_id"), "icustay_id")
+    ev = _attach(ev, cohort, "icustay_id")
     return ev.withColumn("hr", relative_hour("charttime", "_intime"))
 
 
@@ -58,7 +59,7 @@ def hourly_gcs(chartevents: DataFrame, cohort: DataFrame) -> DataFrame:
     ev = select_items(chartevents.select("icustay_id", "itemid", "charttime", "value", "valuenum", "error"),
                       eyes + verbal + motor)
     ev = drop_errors(ev, "error")
-    ev = ev.join(_stay_anchor(cohort, "icustay_id"), "icustay_id")
+    ev = _attach(ev, cohort, "icustay_id")
     ev = recode_sentinels(ev, specs.GCS_INTUBATED_TEXT)
     item, v = F.col("itemid"), F.col("valuenum")
     base = ev.groupBy("icustay_id", "charttime", "_intime").agg(
@@ -91,7 +92,7 @@ def hourly_labs(labevents: DataFrame, cohort: DataFrame, key: str = "hadm_id") -
     """
     lab = select_items(labevents.select(key, "itemid", "charttime", "valuenum"), all_items(specs.LABS))
     lab = lab.filter(F.col(key).isNotNull())
-    lab = lab.join(_stay_anchor(cohort, key), key)
+    lab = _attach(lab, cohort, key)
     lab = lab.withColumn("hr", relative_hour("charttime", "_intime"))
     out = pivot_events(lab, [key, "hr"], specs.LABS)
     return out.select(key, "hr", *[m.name for m in specs.LABS])
@@ -102,7 +103,7 @@ def urine_rows(outputevents: DataFrame, cohort: DataFrame) -> DataFrame:
     out = select_items(outputevents.select("icustay_id", "itemid", "charttime", "value", "iserror"),
                        specs.URINE_ITEMS)
     out = drop_errors(out, "iserror")
-    out = out.join(_stay_anchor(cohort, "icustay_id"), "icustay_id")
+    out = _attach(out, cohort, "icustay_id")
     out = signed_values(out, specs.URINE_NEGATED_ITEMS, "value")
     return out.withColumn("hr", relative_hour("charttime", "_intime"))
 
@@ -110,4 +111,4 @@ def urine_rows(outputevents: DataFrame, cohort: DataFrame) -> DataFrame:
 def hourly_urine(outputevents: DataFrame, cohort: DataFrame) -> DataFrame:
     """Net hourly urine volume per included stay (NULL when every value of the hour is NULL)."""
     rows = urine_rows(outputevents, cohort)
-    return rows.groupBy("icustay_id", "hr").agg(F.sum("value").alias("urineoutput"))
+    return bucket_aggregate(rows, ["icustay_id", "hr"], {"urineoutput": ("sum", "value")})

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.profile import (SUMMARY_COLUMNS, class_sizes, describe, group_mode, histogram, box_stats,
-                                     top_k, value_shares, with_share)
+from vigil.operators.profile import (SUMMARY_COLUMNS, box_stats, class_sizes, describe, distinct_counts,
+                                     group_mode, histogram, top_k, value_shares, with_share)
 from vigil.plans import specs
 from vigil.plans.cohort import included
 
@@ -19,10 +19,9 @@ from vigil.plans.cohort import included
 def cohort_counts(cohort: DataFrame) -> DataFrame:
     """Distinct stays and patients before and after exclusions, in one pass."""
     inc = F.col("excluded") == 0
-    return cohort.agg(
-        F.count_distinct("icustay_id").alias("all_stays"), F.count_distinct("subject_id").alias("all_patients"),
-        F.count_distinct(F.when(inc, F.col("icustay_id"))).alias("stays"),
-        F.count_distinct(F.when(inc, F.col("subject_id"))).alias("patients"))
+    return distinct_counts(cohort, {"all_stays": "icustay_id", "all_patients": "subject_id",
+                                    "stays": F.when(inc, F.col("icustay_id")),
+                                    "patients": F.when(inc, F.col("subject_id"))})
 
 
 def age_summary(cohort: DataFrame) -> DataFrame:
