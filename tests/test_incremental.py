@@ -63,6 +63,7 @@ def test_merge_equals_full_recompute_and_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_stream_survives_a_restart_without_loss_or_double_counting(spark, tmp_path):
+    # a made-up stay with twenty hourly heart rates
     t0 = dt.datetime(2130, 1, 1, 8, 0)
     icu = spark.createDataFrame([(1, 1, 10, "mv", "MICU", t0, t0 + dt.timedelta(hours=30), 1.0)],
                                 "icustay_id long, subject_id long, hadm_id long, dbsource string, "

@@ -39,6 +39,7 @@ def test_medians_use_the_middle_pair(spark):
 
 
 def test_encoders_handle_unseen_and_null(spark):
+    # made-up category values, including a case variant and an unseen one
     train = spark.createDataFrame([(1, "WHITE"), (2, "ASIAN"), (3, "white")], "k long, e string")
     rows = spark.createDataFrame([(1, "WHITE"), (4, "OTHER"), (5, None)], "k long, e string")
     codes = {r["k"]: r["e_code"] for r in prep.ordinal_codes(train, rows, "k", ["e"]).collect()}

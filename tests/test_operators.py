@@ -93,6 +93,7 @@ def test_observed_span_ceils_both_ends(spark):
 
 
 def test_cleaning_operators(spark):
+    # made-up chart values: a heart rate on its open bound, an error row and a Fahrenheit temperature
     df = spark.createDataFrame([(211, 300.0, None), (211, 80.0, 0), (211, 90.0, 1), (678, 98.6, None)],
                                "itemid int, valuenum double, error int")
     kept = drop_errors(df, "error")
