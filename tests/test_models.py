@@ -100,3 +100,32 @@ def test_lstm_training_loss_falls_on_a_planted_signal(spark):
     probs = sequence.predict(df, params, "k", "x", 7, 2).join(df.withColumnRenamed("k", "_key"), "_key")
     acc = probs.select(((F.col("probability") >= 0.5).cast("int") == F.col("y")).cast("double").alias("ok"))
     assert acc.agg(F.avg("ok")).first()[0] > 0.8
+
+
+def test_tuned_forest_recovers_a_planted_signal(spark):
+    import dataclasses
+    import random
+
+    from vigil.models import forest
+    from vigil.operators.metrics import roc_auc
+
+    # made-up stays: the outcome follows x1, x2 is noise, one category is uninformative
+    rnd = random.Random(2)
+    rows = []
+    for i in range(240):
+        y = int(rnd.random() < 0.4)
+        rows.append((i, rnd.gauss(2.0 * y, 1.0), rnd.gauss(0, 1), None if i % 17 == 0 else rnd.choice("AB"), y))
+    df = spark.createDataFrame(rows, "icustay_id long, x1 double, x2 double, g string, y int")
+    split = prep.train_test_split(df, "icustay_id", 0.25, seed=5)
+    data = df.join(split, "icustay_id")
+    train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+    spec = dataclasses.replace(forest.MORTALITY, grid={"numTrees": [20, 40], "maxDepth": [3]}, folds=3)
+    tuned = forest.tune_forest(train, ["x1", "x2"], ["g"], "y", spec)
+    assert len(tuned.mean_scores) == 2 and 0 <= tuned.best_index < 2
+    pred = forest.predict_binary(tuned.model, test).join(test.select("icustay_id", "y"), "icustay_id")
+    assert pred.count() == test.count() == pred.select("icustay_id").distinct().count()
+    assert pred.filter("probability < 0 or probability > 1").count() == 0
+    auc = roc_auc(pred.select(F.col("y").alias("label"), F.col("probability").alias("score"))).first()["auc"]
+    assert auc > 0.75
+    imp = forest.importances(tuned)
+    assert [n for n, _ in imp] == tuned.feature_names and abs(sum(v for _, v in imp) - 1.0) < 1e-6
