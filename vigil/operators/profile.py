@@ -49,12 +49,17 @@ def describe(df: DataFrame, col: str, per: str | None = None, approx: bool = Fal
 
 def with_share(counts: DataFrame, count_col: str, share_col: str = "share",
                digits: int | None = None) -> DataFrame:
-    """Add each group's share of the total. ``counts`` is an already aggregated (small) table."""
-    total = F.sum(count_col).over(Window.partitionBy())
-    share = F.col(count_col) / total
+    """Add each group's share of the total.
+
+    The total is a one-row aggregate joined back by broadcast on a constant
+    key, so no single-partition window is needed.
+    """
+    total = counts.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))
+    out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    share = F.col(count_col) / F.col("_total")
     if digits is not None:
         share = F.round(share, digits)
-    return counts.withColumn(share_col, share)
+    return out.withColumn(share_col, share).drop("_total")
 
 
 def value_shares(df: DataFrame, col: str, count_col: str = "count", share_col: str = "share",
