@@ -129,3 +129,26 @@ def test_tuned_forest_recovers_a_planted_signal(spark):
     assert auc > 0.75
     imp = forest.importances(tuned)
     assert [n for n, _ in imp] == tuned.feature_names and abs(sum(v for _, v in imp) - 1.0) < 1e-6
+
+
+def test_saved_model_scores_rows_alike_under_any_partitioning(spark, tmp_path):
+    import dataclasses
+
+    from pyspark.ml import PipelineModel
+
+    from vigil.models import forest
+
+    # made-up rows with an unseen category and NULLs in the scored table
+    train = spark.createDataFrame([(i, float(i % 7), "A" if i % 2 else "B", i % 2) for i in range(40)],
+                                  "icustay_id long, x double, g string, y int")
+    spec = dataclasses.replace(forest.MORTALITY, grid={"numTrees": [10]}, folds=2)
+    tuned = forest.tune_forest(train, ["x"], ["g"], "y", spec)
+    path = str(tmp_path / "model")
+    tuned.model.write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    rows = spark.createDataFrame([(100, None, "C"), (101, 3.0, None), (102, 5.0, "A"), (102, 5.0, "A")],
+                                 "icustay_id long, x double, g string")
+    a = sorted(tuple(r) for r in forest.predict_binary(model, rows).collect())
+    b = sorted(tuple(r) for r in forest.predict_binary(model, rows.repartition(3)).collect())
+    c = sorted(tuple(r) for r in forest.predict_binary(tuned.model, rows).collect())
+    assert a == b == c and len(a) == 4
