@@ -27,31 +27,54 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class WordIds(dict):
-    """Token ids of white-space separated chunks as little-endian bytes, encoded once per worker.
+    """Token ids of white-space separated chunks as little-endian bytes, each encoded once per worker.
 
-    The tokenizer never joins characters across white space, so a text's ids are those of its chunks
-    one after the other. The store is emptied when it reaches ``limit`` chunks.
+    The tokenizer never joins characters across white space, nor a letter or digit with a following
+    mark, so a text's ids are those of its chunks, and a chunk's those of its word and closing marks.
+    Both stores are emptied when they reach ``limit`` entries.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    MARKS = ".,!?;:*#%&$|"
+
+    def __init__(self, path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.tokenizer, self.limit, self.parts = Tokenizer.from_file(path), limit, {"": b""}
+
+    def _split(self, chunk: bytes) -> tuple[str, str]:
+        whole = chunk.decode()
+        word = whole.rstrip(self.MARKS)
+        if not word or not word[-1].isalnum():
+            return whole, ""
+        return (word.lower() if word.isascii() else word), whole[len(word):]
 
     def learn(self, chunks: set[bytes]) -> None:
         if len(self) + len(chunks) > self.limit:
             self.clear()
-        new = [c for c in chunks if c not in self]
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
-            for c, e in zip(part, self.tokenizer.encode_batch_fast([c.decode() for c in part],
-                                                                   add_special_tokens=False)):
-                self[c] = np.array(e.ids, dtype="<u4").tobytes()
+        split = {c: self._split(c) for c in chunks if c not in self}
+        new = list({p for pair in split.values() for p in pair if p not in self.parts})
+        if len(self.parts) + len(new) > self.limit:
+            self.parts = {"": b""}
+            new = list({p for pair in split.values() for p in pair if p})
+        for i in range(0, len(new), 2_000):
+            some = new[i : i + 2_000]
+            for p, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.parts[p] = np.array(e.ids, dtype="<u4").tobytes()
+        for c, (word, marks) in split.items():
+            self[c] = self.parts[word] + self.parts[marks]
 
 
 _LOADED: dict[str, WordIds] = {}
 
 
+def word_ids(path: str) -> WordIds:
+    """This worker's ids of a tokenizer file, kept from task to task."""
+    if path not in _LOADED:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
+        _LOADED[path] = WordIds(path)
+    return _LOADED[path]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_ID,
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every document, closed by ``end_id`` and cut into pieces of ``sequence`` ids at most.
@@ -63,9 +86,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE,
     closing = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _LOADED:
-            _LOADED[tokenizer] = WordIds(tokenizer)
-        ids_of = _LOADED[tokenizer]
+        ids_of = word_ids(tokenizer)
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
