@@ -31,15 +31,17 @@ class WordIds(dict):
 
     The tokenizer never joins characters across white space, nor a letter or digit with a following
     mark, so a text's ids are those of its chunks, and a chunk's those of its word and closing marks.
-    Both stores are emptied when they reach ``limit`` entries.
+    The store of chunks is emptied at ``limit`` entries, that of words, which cost more to encode, at
+    ``word_limit``.
     """
 
     MARKS = ".,!?;:*#%&$|"
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 200_000, word_limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit, self.parts = Tokenizer.from_file(path), limit, {"": b""}
+        self.tokenizer, self.parts = Tokenizer.from_file(path), {"": b""}
+        self.limit, self.word_limit = limit, word_limit
 
     def _split(self, chunk: bytes) -> tuple[str, str]:
         whole = chunk.decode()
@@ -53,7 +55,7 @@ class WordIds(dict):
             self.clear()
         split = {c: self._split(c) for c in chunks if c not in self}
         new = list({p for pair in split.values() for p in pair if p not in self.parts})
-        if len(self.parts) + len(new) > self.limit:
+        if len(self.parts) + len(new) > self.word_limit:
             self.parts = {"": b""}
             new = list({p for pair in split.values() for p in pair if p})
         for i in range(0, len(new), 2_000):
