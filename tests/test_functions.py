@@ -58,3 +58,14 @@ def test_gcs_rules(spark):
 def test_text_flag_is_case_insensitive_and_null_safe(spark):
     df = spark.createDataFrame([("ORGAN DONER ACCOUNT",), ("Organ Donor",), (None,)], "d string")
     assert [r[0] for r in df.select(text_flag("d", ["organ doner", "doner account"])).collect()] == [1, 0, 0]
+
+
+def test_ceil_hour_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT TIMESTAMP_NTZ'2021-03-14 01:30:00' AS a, TIMESTAMP_NTZ'2021-03-14 10:00:59.5' AS b")
+        row = times.select(ceil_hour("a").cast("string").alias("a"), ceil_hour("b").cast("string").alias("b")).first()
+        assert (row.a, row.b) == ("2021-03-14 02:00:00", "2021-03-14 10:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

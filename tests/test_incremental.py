@@ -36,10 +36,10 @@ def test_refresh_resumes_after_a_stop(spark, sf001, tmp_path):
     src = Sources.from_parquet(spark, sf001)
     out = str(tmp_path / "derived")
     first = ("cohort", "grid", "vitals")
-    refresh_derived_tables(spark, src, out, only=first)
+    refresh_derived_tables(spark, src, out, only=first, run_id="a")
     # a stop mid-write leaves a staging folder, never a final one
     spark.range(3).write.parquet(f"{out}/gcs.staging-interrupted")
-    counts = {r["table_name"]: r["row_count"] for r in refresh_derived_tables(spark, src, out).collect()}
+    counts = {r["table_name"]: r["row_count"] for r in refresh_derived_tables(spark, src, out, run_id="a").collect()}
     assert [n for n, _ in DERIVED] == list(counts)
     fresh = {r["table_name"]: r["row_count"]
              for r in refresh_derived_tables(spark, src, str(tmp_path / "fresh")).collect()}
@@ -83,3 +83,37 @@ def test_stream_survives_a_restart_without_loss_or_double_counting(spark, tmp_pa
     assert res["n_rows"] == 20
     assert res["intime_hr"] == t0 and res["outtime_hr"] == t0 + dt.timedelta(hours=19)
     assert len([d for d in os.listdir(f"{out}/partials") if d.startswith("batch=")]) == 2
+
+
+def test_new_run_replaces_tables_of_changed_sources(spark, sf001, odd, tmp_path):
+    out = str(tmp_path / "derived")
+    for root in (sf001, odd):
+        src = Sources.from_parquet(spark, root)
+        got = refresh_derived_tables(spark, src, out, only=("cohort",)).collect()
+        assert got[0].row_count == build_cohort(src.patients, src.admissions, src.icustays, src.chartevents).count()
+
+
+def test_compaction_keeps_sums_through_later_batches_and_replays(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from vigil.streaming.hourly import compact, read_partials
+
+    def write(batch, amount):  # made-up partial sums
+        spark.createDataFrame([(1, amount)], "k int, s int").write.mode("overwrite").parquet(
+            f"{tmp_path}/partials/batch={batch:012d}")
+
+    def merge(p):
+        return p.groupBy("k").agg(F.sum("s").cast("int").alias("s"))
+
+    def total():
+        return merge(read_partials(spark, str(tmp_path))).first().s
+
+    write(0, 10)
+    write(1, 5)
+    compact(spark, str(tmp_path), merge)
+    assert total() == 15
+    write(2, 1)
+    write(1, 5)
+    assert total() == 16
+    compact(spark, str(tmp_path), merge)
+    assert total() == 16

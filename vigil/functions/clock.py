@@ -19,9 +19,13 @@ def _col(c) -> Column:
 
 
 def ceil_hour(ts) -> Column:
-    """Add 59 minutes and truncate to the hour: 10:00:30 gives 10:00, 10:01 gives 11:00."""
-    shifted = _col(ts) + F.expr("INTERVAL 59 MINUTES")
-    return F.date_trunc("hour", shifted).cast("timestamp_ntz")
+    """Add 59 minutes and truncate to the hour: 10:00:30 gives 10:00, 10:01 gives 11:00.
+
+    Works on the clock reading alone, so the session's time zone has no say.
+    """
+    shifted = _col(ts).cast("timestamp_ntz") + F.expr("INTERVAL 59 MINUTES")
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(shifted), F.extract(F.lit("SECOND"), shifted))
+    return (shifted - past).cast("timestamp_ntz")
 
 
 def elapsed_micros(start, end) -> Column:

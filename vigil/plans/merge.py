@@ -42,10 +42,10 @@ def merge_late_rows(sources: Sources, late: DataFrame, path: str) -> DataFrame:
                .select("icustay_id").distinct())
     touched = hourly.vital_rows(late, cohort).select(*KEYS).distinct()
     rows = hourly.vital_rows(sources.chartevents, cohort)
-    redo_stays = rows.join(F.broadcast(changed), "icustay_id", "left_semi")
+    redo_stays = rows.join(changed, "icustay_id", "left_semi")
     redo_keys = rows.join(touched, KEYS, "left_semi")
     recomputed = hourly.aggregate_vitals(_dedupe(redo_stays, redo_keys, changed))
-    kept = (stored.join(touched, KEYS, "left_anti").join(F.broadcast(changed), "icustay_id", "left_anti"))
+    kept = (stored.join(touched, KEYS, "left_anti").join(changed, "icustay_id", "left_anti"))
     merged = kept.unionByName(recomputed.select(*stored.columns))
     # the merged table is planned over the stored cohort, so it is written first
     out = replace_table(merged, f"{path}/vitals")
@@ -55,5 +55,5 @@ def merge_late_rows(sources: Sources, late: DataFrame, path: str) -> DataFrame:
 
 def _dedupe(redo_stays: DataFrame, redo_keys: DataFrame, changed: DataFrame) -> DataFrame:
     # rows of changed stays come from the first part; the second adds touched hours of other stays
-    others = redo_keys.join(F.broadcast(changed), "icustay_id", "left_anti")
+    others = redo_keys.join(changed, "icustay_id", "left_anti")
     return redo_stays.unionByName(others)

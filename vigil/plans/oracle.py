@@ -11,6 +11,8 @@ from __future__ import annotations
 from functools import lru_cache
 from importlib import resources
 
+from vigil.plans import specs
+
 # stage -> stages it reads
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "cohort": (),
@@ -38,6 +40,12 @@ def _text(stage: str) -> str:
     return body.strip().rstrip(";")
 
 
+def _filled(stage: str, horizon: int) -> str:
+    summaries = ",\n       ".join(f"CAST({fn}(p.{column}) AS DOUBLE) AS {name}"
+                                 for name, fn, column in specs.feature_summaries())
+    return _text(stage).format(horizon=horizon, summaries=summaries)
+
+
 def _order(stage: str, seen: list[str]) -> list[str]:
     for dep in DEPENDENCIES[stage]:
         if dep not in seen:
@@ -49,8 +57,8 @@ def _order(stage: str, seen: list[str]) -> list[str]:
 def stage_sql(stage: str, horizon: int = 6, tail: str | None = None) -> str:
     """A self-contained DuckDB query for ``stage`` (optionally wrapped by a ``tail`` select)."""
     deps = _order(stage, [])
-    parts = [f"{d} AS (\n{_text(d).format(horizon=horizon)}\n)" for d in deps]
-    body = _text(stage).format(horizon=horizon)
+    parts = [f"{d} AS (\n{_filled(d, horizon)}\n)" for d in deps]
+    body = _filled(stage, horizon)
     if tail is not None:
         parts.append(f"{stage} AS (\n{body}\n)")
         body = tail

@@ -1,14 +1,15 @@
 """Rebuild every derived table from the sources, in dependency order, resumably.
 
-Each table is written with an atomic replace and later stages read the
-written tables, never the plans behind them. A table whose final folder
-exists is complete (it only appears by rename after a whole write) and is
-kept on a rerun, so a run stopped at any point and started again finishes
-with the same tables as an uninterrupted one.
+Later stages read the written tables, never the plans behind them. A run has
+an id, and a marker beside the tables records which of them the run has
+finished. Started again with the same id it keeps those; a new run replaces
+every table, so changed sources always reach the result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.plans.pipeline import ClinicalPipeline
@@ -24,21 +25,27 @@ DERIVED = (
 
 
 def refresh_derived_tables(spark: SparkSession, sources: Sources, out_root: str,
-                           only: tuple[str, ...] | None = None) -> DataFrame:
-    """Write the twelve derived tables under ``out_root``; returns (table_name, row_count)."""
+                           only: tuple[str, ...] | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the twelve derived tables under ``out_root``; returns (table_name, row_count).
+
+    Pass the ``run_id`` of a stopped run to resume it; without one, all tables are rebuilt.
+    """
+    run_id = run_id or uuid.uuid4().hex
     written: dict[str, DataFrame] = {}
     counts = []
     for name, stage in DERIVED:
         path = f"{out_root.rstrip('/')}/{name}"
         if only is not None and name not in only:
             continue
-        if exists(spark, path):
+        done = f"{out_root.rstrip('/')}/_runs/{run_id}/{name}"
+        if exists(spark, done):
             table = spark.read.parquet(path)
         else:
             pipe = ClinicalPipeline(sources, overrides=written, materialize=False)
             df = pipe.features(int(stage.split("_")[1][:-1])) if stage.startswith("features_") \
                 else getattr(pipe, stage)
             table = replace_table(df, path)
+            spark.range(0).write.parquet(done)
         written[stage] = table
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -1,124 +1,7 @@
 -- Stay features: summaries of the panel over hours 0 to {horizon}, with outcome and static columns.
 WITH agg AS (
     SELECT p.subject_id, p.hadm_id, p.icustay_id,
-       CAST(avg(p.heartrate) AS DOUBLE) AS heartrate_mean,
-       CAST(avg(p.sysbp) AS DOUBLE) AS sysbp_mean,
-       CAST(avg(p.diabp) AS DOUBLE) AS diabp_mean,
-       CAST(avg(p.meanbp) AS DOUBLE) AS meanbp_mean,
-       CAST(avg(p.resprate) AS DOUBLE) AS resprate_mean,
-       CAST(max(p.heartrate) AS DOUBLE) AS heartrate_max,
-       CAST(max(p.sysbp) AS DOUBLE) AS sysbp_max,
-       CAST(max(p.diabp) AS DOUBLE) AS diabp_max,
-       CAST(max(p.meanbp) AS DOUBLE) AS meanbp_max,
-       CAST(max(p.resprate) AS DOUBLE) AS resprate_max,
-       CAST(min(p.heartrate) AS DOUBLE) AS heartrate_min,
-       CAST(min(p.sysbp) AS DOUBLE) AS sysbp_min,
-       CAST(min(p.diabp) AS DOUBLE) AS diabp_min,
-       CAST(min(p.meanbp) AS DOUBLE) AS meanbp_min,
-       CAST(min(p.resprate) AS DOUBLE) AS resprate_min,
-       CAST(avg(p.bg_baseexcess) AS DOUBLE) AS baseexcess_mean,
-       CAST(avg(p.bg_carboxyhemoglobin) AS DOUBLE) AS carboxyhemoglobin_mean,
-       CAST(avg(p.bg_methemoglobin) AS DOUBLE) AS methemoglobin_mean,
-       CAST(avg(p.bg_po2) AS DOUBLE) AS po2_mean,
-       CAST(avg(p.bg_pco2) AS DOUBLE) AS pco2_mean,
-       CAST(avg(p.bg_ph) AS DOUBLE) AS ph_mean,
-       CAST(avg(p.bg_pao2fio2ratio) AS DOUBLE) AS pao2fio2ratio_mean,
-       CAST(avg(p.bg_totalco2) AS DOUBLE) AS totalco2_mean,
-       CAST(avg(p.calcium) AS DOUBLE) AS calcium_mean,
-       CAST(avg(p.spo2) AS DOUBLE) AS spo2_mean,
-       CAST(avg(p.tempc) AS DOUBLE) AS tempc_mean,
-       CAST(max(p.bg_baseexcess) AS DOUBLE) AS baseexcess_max,
-       CAST(max(p.bg_carboxyhemoglobin) AS DOUBLE) AS carboxyhemoglobin_max,
-       CAST(max(p.bg_methemoglobin) AS DOUBLE) AS methemoglobin_max,
-       CAST(max(p.bg_po2) AS DOUBLE) AS po2_max,
-       CAST(max(p.bg_pco2) AS DOUBLE) AS pco2_max,
-       CAST(max(p.bg_ph) AS DOUBLE) AS ph_max,
-       CAST(max(p.bg_pao2fio2ratio) AS DOUBLE) AS pao2fio2ratio_max,
-       CAST(max(p.bg_totalco2) AS DOUBLE) AS totalco2_max,
-       CAST(max(p.calcium) AS DOUBLE) AS calcium_max,
-       CAST(max(p.spo2) AS DOUBLE) AS spo2_max,
-       CAST(max(p.tempc) AS DOUBLE) AS tempc_max,
-       CAST(min(p.bg_baseexcess) AS DOUBLE) AS baseexcess_min,
-       CAST(min(p.bg_carboxyhemoglobin) AS DOUBLE) AS carboxyhemoglobin_min,
-       CAST(min(p.bg_methemoglobin) AS DOUBLE) AS methemoglobin_min,
-       CAST(min(p.bg_po2) AS DOUBLE) AS po2_min,
-       CAST(min(p.bg_pco2) AS DOUBLE) AS pco2_min,
-       CAST(min(p.bg_ph) AS DOUBLE) AS ph_min,
-       CAST(min(p.bg_pao2fio2ratio) AS DOUBLE) AS pao2fio2ratio_min,
-       CAST(min(p.bg_totalco2) AS DOUBLE) AS totalco2_min,
-       CAST(min(p.calcium) AS DOUBLE) AS calcium_min,
-       CAST(min(p.spo2) AS DOUBLE) AS spo2_min,
-       CAST(min(p.tempc) AS DOUBLE) AS tempc_min,
-       CAST(avg(p.aniongap) AS DOUBLE) AS aniongap_mean,
-       CAST(avg(p.albumin) AS DOUBLE) AS albumin_mean,
-       CAST(avg(p.bands) AS DOUBLE) AS bands_mean,
-       CAST(avg(p.bicarbonate) AS DOUBLE) AS bicarbonate_mean,
-       CAST(avg(p.bilirubin) AS DOUBLE) AS bilirubin_mean,
-       CAST(avg(p.creatinine) AS DOUBLE) AS creatinine_mean,
-       CAST(avg(p.chloride) AS DOUBLE) AS chloride_mean,
-       CAST(avg(p.glucose) AS DOUBLE) AS glucose_mean,
-       CAST(avg(p.hematocrit) AS DOUBLE) AS hematocrit_mean,
-       CAST(avg(p.hemoglobin) AS DOUBLE) AS hemoglobin_mean,
-       CAST(avg(p.lactate) AS DOUBLE) AS lactate_mean,
-       CAST(avg(p.platelet) AS DOUBLE) AS platelet_mean,
-       CAST(avg(p.potassium) AS DOUBLE) AS potassium_mean,
-       CAST(avg(p.ptt) AS DOUBLE) AS ptt_mean,
-       CAST(avg(p.inr) AS DOUBLE) AS inr_mean,
-       CAST(avg(p.sodium) AS DOUBLE) AS sodium_mean,
-       CAST(avg(p.bun) AS DOUBLE) AS bun_mean,
-       CAST(avg(p.wbc) AS DOUBLE) AS wbc_mean,
-       CAST(max(p.aniongap) AS DOUBLE) AS aniongap_max,
-       CAST(max(p.albumin) AS DOUBLE) AS albumin_max,
-       CAST(max(p.bands) AS DOUBLE) AS bands_max,
-       CAST(max(p.bicarbonate) AS DOUBLE) AS bicarbonate_max,
-       CAST(max(p.bilirubin) AS DOUBLE) AS bilirubin_max,
-       CAST(max(p.creatinine) AS DOUBLE) AS creatinine_max,
-       CAST(max(p.chloride) AS DOUBLE) AS chloride_max,
-       CAST(max(p.glucose) AS DOUBLE) AS glucose_max,
-       CAST(max(p.hematocrit) AS DOUBLE) AS hematocrit_max,
-       CAST(max(p.hemoglobin) AS DOUBLE) AS hemoglobin_max,
-       CAST(max(p.lactate) AS DOUBLE) AS lactate_max,
-       CAST(max(p.platelet) AS DOUBLE) AS platelet_max,
-       CAST(max(p.potassium) AS DOUBLE) AS potassium_max,
-       CAST(max(p.ptt) AS DOUBLE) AS ptt_max,
-       CAST(max(p.inr) AS DOUBLE) AS inr_max,
-       CAST(max(p.sodium) AS DOUBLE) AS sodium_max,
-       CAST(max(p.bun) AS DOUBLE) AS bun_max,
-       CAST(max(p.wbc) AS DOUBLE) AS wbc_max,
-       CAST(min(p.aniongap) AS DOUBLE) AS aniongap_min,
-       CAST(min(p.albumin) AS DOUBLE) AS albumin_min,
-       CAST(min(p.bands) AS DOUBLE) AS bands_min,
-       CAST(min(p.bicarbonate) AS DOUBLE) AS bicarbonate_min,
-       CAST(min(p.bilirubin) AS DOUBLE) AS bilirubin_min,
-       CAST(min(p.creatinine) AS DOUBLE) AS creatinine_min,
-       CAST(min(p.chloride) AS DOUBLE) AS chloride_min,
-       CAST(min(p.glucose) AS DOUBLE) AS glucose_min,
-       CAST(min(p.hematocrit) AS DOUBLE) AS hematocrit_min,
-       CAST(min(p.hemoglobin) AS DOUBLE) AS hemoglobin_min,
-       CAST(min(p.lactate) AS DOUBLE) AS lactate_min,
-       CAST(min(p.platelet) AS DOUBLE) AS platelet_min,
-       CAST(min(p.potassium) AS DOUBLE) AS potassium_min,
-       CAST(min(p.ptt) AS DOUBLE) AS ptt_min,
-       CAST(min(p.inr) AS DOUBLE) AS inr_min,
-       CAST(min(p.sodium) AS DOUBLE) AS sodium_min,
-       CAST(min(p.bun) AS DOUBLE) AS bun_min,
-       CAST(min(p.wbc) AS DOUBLE) AS wbc_min,
-       CAST(avg(p.gcs) AS DOUBLE) AS gcs_mean,
-       CAST(avg(p.gcseyes) AS DOUBLE) AS gcseyes_mean,
-       CAST(avg(p.gcsverbal) AS DOUBLE) AS gcsverbal_mean,
-       CAST(avg(p.gcsmotor) AS DOUBLE) AS gcsmotor_mean,
-       CAST(avg(p.endotrachflag) AS DOUBLE) AS endotrachflag_mean,
-       CAST(max(p.gcs) AS DOUBLE) AS gcs_max,
-       CAST(max(p.gcseyes) AS DOUBLE) AS gcseyes_max,
-       CAST(max(p.gcsverbal) AS DOUBLE) AS gcsverbal_max,
-       CAST(max(p.gcsmotor) AS DOUBLE) AS gcsmotor_max,
-       CAST(max(p.endotrachflag) AS DOUBLE) AS endotrachflag_max,
-       CAST(min(p.gcs) AS DOUBLE) AS gcs_min,
-       CAST(min(p.gcseyes) AS DOUBLE) AS gcseyes_min,
-       CAST(min(p.gcsverbal) AS DOUBLE) AS gcsverbal_min,
-       CAST(min(p.gcsmotor) AS DOUBLE) AS gcsmotor_min,
-       CAST(min(p.endotrachflag) AS DOUBLE) AS endotrachflag_min,
-       CAST(sum(p.urineoutput) AS DOUBLE) AS urineoutput
+       {summaries}
     FROM panel p
     WHERE p.hr >= 0 AND p.hr <= {horizon}
     GROUP BY p.subject_id, p.hadm_id, p.icustay_id

@@ -36,6 +36,11 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     if fs.exists(final):
         old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
             f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
-        fs.rename(final, old)
-    fs.rename(stage, final)
+        if not fs.rename(final, old):
+            raise OSError(f"could not set aside the earlier version of {path}")
+        if not fs.rename(stage, final):
+            fs.rename(old, final)
+            raise OSError(f"could not put the new version of {path} in place; the earlier one is back")
+    elif not fs.rename(stage, final):
+        raise OSError(f"could not put {path} in place")
     return spark.read.parquet(path)
