@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-Two fingerprints that differ in few bits also have similar numbers of set bits in each 4-bit segment:
+Two fingerprints that differ in few bits also have similar numbers of set bits in each 3-bit segment:
 the Manhattan distance of these counts never exceeds the number of differing bits. A grid over the
 counts therefore finds every fingerprint that may have a neighbour, and only those are compared bit by
 bit. Neither step forms pairs: fingerprints meet in grid cells and in common one-bit variants, of which
@@ -21,6 +21,8 @@ from vigil.llm.links import components
 from vigil.session import cut_lineage
 
 SEED = 42
+#: One more set bit in each segment's count.
+SEGMENT_STEPS = [1 << 3 * i for i in range(21)]
 
 
 def fingerprint(text: bytes | None, words_per_shingle: int = 3) -> int:
@@ -38,49 +40,32 @@ def fingerprint(text: bytes | None, words_per_shingle: int = 3) -> int:
     return int(np.packbits(2 * count > n, bitorder="little").view("<i8")[0])
 
 
-def _segment_counts(bits: Column, strided: bool) -> Column:
-    """Set bits of each of 16 segments, side by side in one 64-bit number.
+def _segment_counts(bits: Column) -> Column:
+    """Set bits of each of 21 three-bit segments, side by side in one number; the highest bit is left out."""
+    firsts = F.lit(sum(SEGMENT_STEPS))
+    return sum((F.shiftrightunsigned(bits, k).bitwiseAND(firsts) for k in (1, 2)), bits.bitwiseAND(firsts))
 
-    A segment is four neighbouring bits or, ``strided``, every fourth bit of a quarter.
-    """
-    def added(first: int, step: int, mask: int) -> Column:
-        return sum((F.shiftrightunsigned(bits, first + step * k).bitwiseAND(F.lit(mask)) for k in range(1, 4)),
-                   F.shiftrightunsigned(bits, first).bitwiseAND(F.lit(mask)))
-
-    if not strided:
-        return added(0, 1, 0x1111111111111111)
-    return sum((F.shiftleft(added(k, 4, 0x0001000100010001), 4 * k) for k in range(1, 4)),
-               added(0, 4, 0x0001000100010001))
 
-
-def _grid_cells(bits: str, strided: bool) -> Column:
+def _grid_cells(bits: str) -> Column:
     """The cell of a fingerprint's counts and all cells one step away.
 
     Two points within Manhattan distance 2 always share such a cell.
     """
-    counts = _segment_counts(F.col(bits), strided)
-    steps = [F.lit(1 << 4 * i).cast("long") for i in range(16)]
-    up = [counts + s for s in steps]
-    down = [F.when(counts.bitwiseAND(F.lit(np.uint64(0xF << 4 * i).astype(np.int64).item())) != 0, counts - s)
-            for i, s in enumerate(steps)]
+    counts = _segment_counts(F.col(bits))
+    up = [counts + F.lit(s).cast("long") for s in SEGMENT_STEPS]
+    down = [F.when(counts.bitwiseAND(F.lit(7 * s).cast("long")) != 0, counts - F.lit(s).cast("long")) for s in SEGMENT_STEPS]
     return F.explode(F.array_compact(F.array(counts, *up, *down)))
 
 
-def _with_neighbours(prints: DataFrame, strided: bool) -> DataFrame:
-    """Fingerprints that share a grid cell with another; the rest has none within two bits."""
-    cells = prints.select("bits", _grid_cells("bits", strided).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
-    return cut_lineage(cells.join(shared.select("cell"), "cell", "left_semi").select("bits").distinct())
-
-
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """Component (smallest fingerprint) of every fingerprint that differs from another in 1 or 2 bits.
 
     ``prints`` has distinct non-null ``bits`` and is read twice. Returns ``node`` and ``component``;
     fingerprints without a neighbour are left out.
     """
-    # chance neighbours on one grid are seldom neighbours on a second one with other segments
-    near = _with_neighbours(_with_neighbours(prints, strided=False), strided=True)
+    cells = prints.select("bits", _grid_cells("bits").alias("cell"))
+    shared = cells.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
+    near = cut_lineage(cells.join(shared.select("cell"), "cell", "left_semi").select("bits").distinct())
     flips = F.array(F.lit(0).cast("long"), *[F.lit(np.uint64(1 << i).astype(np.int64).item()) for i in range(64)])
     variants = near.select("bits", F.explode(F.transform(flips, lambda f: F.col("bits").bitwiseXOR(f))).alias("variant"))
     # at most 65 fingerprints lie one bit or less from a variant, and all of them are within two bits of each other
