@@ -179,8 +179,8 @@ def attach_cohort(events: DataFrame, cohort: DataFrame, key: str, cohort_cols: S
     """Events of the cohort's entities with the listed cohort columns (an inner equi-join on ``key``).
 
     The join is left to adaptive execution: the cohort is broadcast only when
-    its measured size is under the broadcast threshold, and skewed event keys
-    are split otherwise.
+    its measured size is under the broadcast threshold. Otherwise a skewed
+    event key is split if ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on.
     """
     return events.join(cohort.select(key, *cohort_cols), key, "inner")
 
