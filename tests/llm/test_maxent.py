@@ -41,9 +41,8 @@ def test_probabilities_sum_to_one(spark):
     for group in range(maxent.WIDTH):
         ids[2] = group * maxent.WIDTH
         (_, rows, _), (_, inner, _) = maxent._steps(ids, maxent.np.array([0]))
-        first = maxent._log_odds(model["weights"][0], model["class"], rows)[2, group]
-        second = maxent._log_odds(model["weights"][1], maxent._prior(model, 1, ids), inner)[2]
-        total += float(maxent.np.exp(first + second).sum())
+        first, second = (maxent.np.exp(maxent._log_weights(model, step, ids, r)[2]) for step, r in ((0, rows), (1, inner)))
+        total += float(first[group] / first.sum() * (second / second.sum()).sum())
     assert total == pytest.approx(1, abs=1e-4)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,8 @@ FREQUENT = WIDTH * WIDTH - BUCKETS
 ROWS = 1 << 15
 FEATURES = 3
 CHUNK = 512
+#: Tokens whose chances are worked out at a time, few enough for the processor's cache.
+BLOCK = 4096
 END = b""
 
 
@@ -82,14 +84,13 @@ def _steps(symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.nd
     yield 1, _rows(keys * np.uint64(WIDTH) + group.astype(np.uint64) + np.uint64(1 << 56)), member
 
 
-def _log_odds(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = prior + sum(weights[r] for r in rows)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def _prior(model: dict, step: int, symbols: np.ndarray) -> np.ndarray:
-    return model["class"] if step == 0 else model["member"][symbols // WIDTH]
+def _log_weights(model: dict, step: int, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logarithm of each outcome's chance, up to a constant for each token."""
+    weights = model["weights"][step]
+    out = (model["class"] if step == 0 else model["member"][symbols // WIDTH]) + weights[rows[0]]
+    for r in rows[1:]:
+        out += weights[r]
+    return out
 
 
 def _batches(frames: Iterator[pd.DataFrame], symbols: Symbols) -> Iterator[tuple[pd.DataFrame, list, np.ndarray, np.ndarray]]:
@@ -102,40 +103,84 @@ def _batches(frames: Iterator[pd.DataFrame], symbols: Symbols) -> Iterator[tuple
             yield part, docs, ids, np.cumsum([0, *map(len, docs)])[:-1]
 
 
-def _observed_and_expected(training: DataFrame, shared) -> np.ndarray:
-    """Counts per step, feature row and outcome, as they occurred and as the model expects them."""
+def _summed(training: DataFrame, tables_of: Callable[[Iterator[pd.DataFrame]], np.ndarray], n: int) -> np.ndarray:
+    """Sum of the ``n`` tables (feature row, outcome) that ``tables_of`` makes of each task's documents."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        total = np.zeros((2, 2, ROWS, WIDTH), dtype=np.float32)
-        for _, _, ids, starts in _batches(frames, Symbols(model["frequent"])):
-            steps = list(_steps(ids, starts))
-            for lo in range(0, len(ids), 50_000):
-                part = slice(lo, lo + 50_000)
-                for step, rows, outcome in steps:
-                    chance = np.exp(_log_odds(model["weights"][step], _prior(model, step, ids[part]), rows[:, part]))
-                    for r in rows[:, part]:
-                        np.add.at(total[step, 0].reshape(-1), r * WIDTH + outcome[part], 1)
-                        order = np.argsort(r, kind="stable")
-                        at = np.flatnonzero(np.diff(r[order], prepend=-1))
-                        total[step, 1][r[order][at]] += np.add.reduceat(chance[order], at)
-        flat = total.reshape(2, 2, -1, CHUNK * WIDTH)
-        chunks = [(s, k, c) for s in range(2) for k in range(2) for c in range(flat.shape[2]) if flat[s, k, c].any()]
-        yield pd.DataFrame({"chunk": [(s * 2 + k) * flat.shape[2] + c for s, k, c in chunks],
-                            "part": TaskContext.get().partitionId() % 32,
-                            "counts": [flat[x].tobytes() for x in chunks]})
+        flat = tables_of(frames).astype(np.float32).reshape(-1, CHUNK * WIDTH)
+        used = np.flatnonzero(flat.any(axis=1))
+        yield pd.DataFrame({"chunk": used, "part": TaskContext.get().partitionId() // 16,
+                            "counts": [flat[c].tobytes() for c in used]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(b, dtype=np.float32) for b in frame["counts"])
         return pd.DataFrame({"chunk": frame["chunk"].iloc[:1], "part": 0, "counts": [total.tobytes()]})
 
     kind = "chunk int, part int, counts binary"
-    # summed in two steps, so no task holds a table from every other task
-    summed = training.mapInPandas(count, kind).groupBy("chunk", "part").applyInPandas(add, kind) \
+    # one set of tables for each core, however many files there are; summed in two steps, so no task holds them all
+    tasks = training.coalesce(training.sparkSession.sparkContext.defaultParallelism)
+    summed = tasks.mapInPandas(count, kind).groupBy("chunk", "part").applyInPandas(add, kind) \
         .groupBy("chunk").applyInPandas(add, kind)
-    out = np.zeros((4 * ROWS // CHUNK, CHUNK * WIDTH), dtype=np.float32)
+    out = np.zeros((n * ROWS // CHUNK, CHUNK * WIDTH), dtype=np.float32)
     for r in summed.toLocalIterator():  # as large as the weight table, whatever the corpus
         out[r.chunk] = np.frombuffer(r.counts, dtype=np.float32)
-    return out.reshape(2, 2, ROWS, WIDTH)
+    return out.reshape(n, ROWS, WIDTH)
+
+
+def _first_counts(training: DataFrame, model: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Counts per step, feature row and outcome, as they occurred and as expected without any features.
+
+    Without features all tokens of a class have the same chances, so these need only be counted.
+    """
+    frequent = model["frequent"]
+
+    def tables(frames: Iterator[pd.DataFrame]) -> np.ndarray:
+        total, cells, waiting = np.zeros((3, ROWS * WIDTH)), ([], [], []), 0
+
+        def settle() -> None:
+            for table, found in zip(total, cells):
+                if found:
+                    table += np.bincount(np.concatenate(found), minlength=ROWS * WIDTH)
+                    found.clear()
+
+        for _, _, ids, starts in _batches(frames, Symbols(frequent)):
+            for step, rows, outcome in _steps(ids, starts):
+                cells[step].append((rows * WIDTH + outcome).ravel())
+            cells[2].append((rows * WIDTH + ids // WIDTH).ravel())  # the member step's rows by class
+            waiting += len(ids)
+            if waiting > 300_000:
+                settle()
+                waiting = 0
+        settle()
+        return total
+
+    of_class, of_member, classes = _summed(training, tables, 3)
+    return np.stack([of_class, of_member]), np.stack([
+        of_class.sum(axis=1, keepdims=True) * np.exp(model["class"]), classes @ np.exp(model["member"])])
+
+
+def _counts(training: DataFrame, model: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Counts per step, feature row and outcome, as they occurred and as the model expects them."""
+    shared = training.sparkSession.sparkContext.broadcast(model)  # of fixed size
+
+    def tables(frames: Iterator[pd.DataFrame]) -> np.ndarray:
+        m = shared.value
+        total = np.zeros((2, 2, ROWS, WIDTH), dtype=np.float32)
+        for _, _, ids, starts in _batches(frames, Symbols(m["frequent"])):
+            for step, rows, outcome in _steps(ids, starts):
+                total[0, step] += np.bincount((rows * WIDTH + outcome).ravel(), minlength=ROWS * WIDTH).reshape(ROWS, WIDTH)
+                for lo in range(0, len(ids), BLOCK):
+                    part = slice(lo, lo + BLOCK)
+                    chance = np.exp(_log_weights(m, step, ids[part], rows[:, part]))
+                    chance /= np.einsum("ij->i", chance)[:, None]
+                    for r in rows[:, part].astype(np.uint16):
+                        order = np.argsort(r, kind="stable")
+                        at = np.flatnonzero(np.diff(r[order].astype(np.int64), prepend=-1))
+                        total[1, step][r[order][at]] += np.add.reduceat(chance[order], at)
+        return total
+
+    seen, expected = _summed(training, tables, 4).reshape(2, 2, ROWS, WIDTH)
+    shared.unpersist()
+    return seen, expected
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -149,11 +194,11 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(training: DataFrame, counts: DataFrame, updates: int = 2, damping: float = 4.0) -> dict:
+def train(training: DataFrame, counts: DataFrame, refinements: int = 1, share: int = 4, damping: float = 50.0) -> dict:
     """Fit the model to ``training`` (``slice``, ``text``); ``counts`` are its stored word counts.
 
-    Each update reads another share of the documents, so all are used once. ``damping`` is the number of
-    imagined occurrences that hold rare features near the prior.
+    The first update reads all documents. Each refinement then reads one in ``share``, another part each
+    time. ``damping`` is the number of imagined occurrences that hold rare features near the prior.
     """
     top = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(FREQUENT - 1).collect()
     # neighbours in frequency share a class
@@ -172,15 +217,12 @@ def train(training: DataFrame, counts: DataFrame, updates: int = 2, damping: flo
              "class": np.log(grid.sum(axis=1) / grid.sum()).astype(np.float32),
              "member": np.log(grid / grid.sum(axis=1, keepdims=True)).astype(np.float32),
              "weights": np.zeros((2, ROWS, WIDTH), dtype=np.float32)}
-    context = training.sparkSession.sparkContext
-    for update in range(updates):
-        shared = context.broadcast(model)  # of fixed size
-        found = _observed_and_expected(training.where(F.pmod("slice", F.lit(updates)) == update), shared)
-        for step in range(2):
-            seen, expected = found[step]
-            hold = damping * (expected + 1e-3) / (expected + 1e-3).sum(axis=1, keepdims=True)
-            model["weights"][step] += np.log((seen + hold) / (expected + hold)) / FEATURES
-        shared.unpersist()
+    for update in range(1 + refinements):
+        seen, expected = _counts(training.where(F.pmod("slice", F.lit(share)) == (update - 1) % share), model) \
+            if update else _first_counts(training, model)
+        hold = damping * (expected + 1e-3) / (expected + 1e-3).sum(axis=2, keepdims=True)
+        moved = model["weights"] + np.log((seen + hold) / (expected + hold)) / FEATURES
+        model["weights"] = np.clip(moved, -20, 20).astype(np.float32)  # three of them never overflow
     return model
 
 
@@ -198,11 +240,12 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: dict) -> DataFrame:
         for part, docs_, ids, starts in _batches(frames, Symbols(m["frequent"])):
             logs = np.zeros(len(ids))
             held = list(_steps(ids, starts))
-            for lo in range(0, len(ids), 50_000):
-                cut = slice(lo, lo + 50_000)
+            for lo in range(0, len(ids), BLOCK):
+                cut = slice(lo, lo + BLOCK)
                 for step, rows, outcome in held:
-                    table = _log_odds(m["weights"][step], _prior(m, step, ids[cut]), rows[:, cut])
+                    table = _log_weights(m, step, ids[cut], rows[:, cut])
                     logs[cut] += np.take_along_axis(table, outcome[cut, None], axis=1)[:, 0]
+                    logs[cut] -= np.log(np.einsum("ij->i", np.exp(table, out=table)))
             own = ids < FREQUENT
             # a frequent number that no word took belongs to no text; the rest is told apart in its bucket
             known = np.where(own, np.log10(m["mass"][ids] + 1), 0.0)
