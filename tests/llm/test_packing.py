@@ -72,7 +72,8 @@ def test_documents_round_trip(spark, documents, small):
 
 def test_odd_texts(spark, documents):
     # made-up texts: odd white space, combining marks, special-token strings
-    texts = [None, "", " \n ", "a b c\x1cd é ́f", "x<|endoftext|>y Don't 12\x85\x0b3", "Σας ΟΔΟΣ. é. É,, ½! x’. ’. 3.5, it's.'t", "z " * 9000]
+    texts = [None, "", " \n ", "a b c\x1cd é ́f", "x<|endoftext|>y Don't 12\x85\x0b3", "Σας ΟΔΟΣ. é. É,, ½! x’. ’. 3.5, it's.'t", "z " * 9000,
+             "<|ENDOFTEXT|>x straße İstanbul ŒUVRE ª ʰb ǅa 漢字 हिन्दी Ｆｕｌｌ e\u0301t\u00e9"]
     tokenizer = Tokenizer.from_file(FILE)
     pieces = tokenized_pieces(documents([*enumerate(texts), (1, ""), (None, "b")]), FILE)
     for i, text in enumerate(texts):

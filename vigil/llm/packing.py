@@ -42,13 +42,29 @@ class WordIds(dict):
 
         self.tokenizer, self.parts = Tokenizer.from_file(path), {"": b""}
         self.limit, self.word_limit = limit, word_limit
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _split(self, chunk: bytes) -> tuple[str, str]:
         whole = chunk.decode()
         word = whole.rstrip(self.MARKS)
         if not word or not word[-1].isalnum():
             return whole, ""
-        return (word.lower() if word.isascii() else word), whole[len(word):]
+        return (word.lower() if word.isascii() and word.isalnum() else word), whole[len(word):]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, encoded in one go and parted at the ids that end a word."""
+        whole = self._encode([" ".join(words)])[0]
+        cuts = [0, *(4 * (np.flatnonzero(self.ends[np.frombuffer(whole, dtype="<u4")]) + 1)).tolist()]
+        if len(cuts) != len(words) + 1:  # the tokenizer marks no word ends, or parts a word
+            return self._encode(words)
+        return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def learn(self, chunks: set[bytes]) -> None:
         if len(self) + len(chunks) > self.limit:
@@ -58,10 +74,11 @@ class WordIds(dict):
         if len(self.parts) + len(new) > self.word_limit:
             self.parts = {"": b""}
             new = list({p for pair in split.values() for p in pair if p})
-        for i in range(0, len(new), 2_000):
-            some = new[i : i + 2_000]
-            for p, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.parts[p] = np.array(e.ids, dtype="<u4").tobytes()
+        letters = [p for p in new if p.isalpha()]
+        for words, encode, size in ((letters, self._encode_letters, 100),
+                                    ([p for p in new if not p.isalpha()], self._encode, 2_000)):
+            for i in range(0, len(words), size):
+                self.parts.update(zip(words[i : i + size], encode(words[i : i + size])))
         for c, (word, marks) in split.items():
             self[c] = self.parts[word] + self.parts[marks]
 
