@@ -64,8 +64,10 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     fingerprints without a neighbour are left out.
     """
     cells = prints.select("bits", _grid_cells("bits").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
-    near = cut_lineage(cells.join(shared.select("cell"), "cell", "left_semi").select("bits").distinct())
+    # stored, so that Spark knows its size when it chooses the join: few shared cells spare a second shuffle of all cells
+    shared = cut_lineage(cells.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
+                         .where("low <> high").select("cell"))
+    near = cut_lineage(cells.join(shared, "cell", "left_semi").select("bits").distinct())
     flips = F.array(F.lit(0).cast("long"), *[F.lit(np.uint64(1 << i).astype(np.int64).item()) for i in range(64)])
     variants = near.select("bits", F.explode(F.transform(flips, lambda f: F.col("bits").bitwiseXOR(f))).alias("variant"))
     # at most 65 fingerprints lie one bit or less from a variant, and all of them are within two bits of each other
