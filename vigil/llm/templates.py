@@ -9,24 +9,63 @@ the rest. All steps are counts per key, so neither a common line nor a crowded l
 
 from __future__ import annotations
 
+import re
+from array import array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.text import words
 from vigil.session import cut_lineage
 
 #: A token with a digit or an at sign: a number, date, code or address.
-VARIABLE = r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*"
+VARIABLE = re.compile(rb"[0-9@]")
+ANY = 0
+
+
+class Codes(dict):
+    """64-bit hash of each token, ``ANY`` for variable ones, worked out once; emptied at ``limit``."""
+
+    def __init__(self, limit: int = 500_000):
+        self.limit = limit
+
+    def __missing__(self, token: bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        self[token] = code = ANY if VARIABLE.search(token) else xxhash.xxh64_intdigest(token)
+        return code
 
 
 def _tree_paths(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
     """One row per line: document ``at``, line ``pos``, ``leaf``, hash ``line`` and token hashes."""
-    lines = docs.select("at", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    tokens = lines.select("at", "pos", words(F.regexp_replace("raw", VARIABLE, "*")).alias("t"))
-    fixed = F.size(F.array_remove("t", "*"))
-    return tokens.where((F.size("t") >= least_tokens) & (fixed >= 2)).select(
-        "at", "pos", F.xxhash64(F.size("t"), F.slice("t", 1, depth)).alias("leaf"), F.xxhash64("t").alias("line"),
-        F.transform("t", lambda t: F.hash(t)).alias("tokens"))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 256):
+                ats, texts = (c.to_pylist() for c in batch.slice(lo, 256).columns)
+                rows, lines = [], []
+                for at, text in zip(ats, texts):
+                    for pos, raw in enumerate((text or b"").split(b"\n")):
+                        found = [codes[t] for t in raw.split()]  # on bytes: ASCII white space only
+                        if len(found) >= least_tokens and len(found) - found.count(ANY) >= 2:
+                            line = array("Q", found).tobytes()
+                            rows.append((at, pos, len(found), xxhash.xxh64_intdigest(line[: 8 * depth], len(found)),
+                                         xxhash.xxh64_intdigest(line)))
+                            lines.append(line)
+                if rows:
+                    at, pos, size, leaf, whole = zip(*rows)
+                    tokens = np.frombuffer(b"".join(lines), dtype=np.uint64).astype(np.uint32).view(np.int32)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(at, pa.int64()), pa.array(pos, pa.int32()),
+                        *[pa.array(np.array(h, dtype=np.uint64).view(np.int64)) for h in (leaf, whole)],
+                        pa.ListArray.from_arrays(np.cumsum([0, *size], dtype=np.int32), pa.array(tokens))],
+                        names=["at", "pos", "leaf", "line", "tokens"])
+
+    return docs.select("at", F.col("text").cast("binary").alias("text")).mapInArrow(
+        parse, "at long, pos int, leaf long, line long, tokens array<int>")
 
 
 def _generalised(lines: DataFrame, alike: float) -> DataFrame:
