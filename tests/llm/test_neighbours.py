@@ -26,6 +26,18 @@ def test_recall_against_brute_force(spark, data_root):
     assert hits >= 0.95 * 10 * len(got)
 
 
+def test_recall_of_many_vectors_without_groups(spark):
+    made_up = np.random.default_rng(5).normal(size=(10_000, 64))
+    made_up /= np.linalg.norm(made_up, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made_up)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest(df, F.col("vec_id") % 100 == 0).collect()}
+    hits = 0
+    for q in range(0, len(made_up), 100):
+        far = ((made_up - made_up[q]) ** 2).sum(axis=1)
+        hits += sum((q, int(i)) in found for i in np.argsort(far)[1:11])
+    assert len(found) == 1000 and hits >= 900
+
+
 def test_odd_vectors_ties_and_copies(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0]) for i in range(30)] + [(30 + i, [float(i), 5.0]) for i in range(5)] + [

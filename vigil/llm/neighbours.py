@@ -21,7 +21,7 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     return np.argsort(far, axis=1, kind="stable")[:, :prefix]
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 10, n_pivots: int = 128, prefix: int = 12, keep: float = 0.25,
+def nearest(vectors: DataFrame, is_query, k: int = 10, n_pivots: int = 128, prefix: int = 32, keep: float = 0.25,
             block: int = 20_000, least: int = 200) -> DataFrame:
     """The ``k`` nearest other vectors of every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -31,7 +31,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, n_pivots: int = 128, pref
     of different lengths, each meets only its like. The pivots are ``n_pivots`` distinct vectors, the
     first by hash; every vector is posted under ``prefix`` of them. Of each part of a list a query
     measures the share ``keep`` with the lowest footrule distance, ``least`` vectors at least, and all
-    that tie with the last.
+    that tie with the last. Vectors without any groups need a long ``prefix``: with few lists the share
+    alone misses a quarter of their neighbours.
     """
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
@@ -79,17 +80,20 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, n_pivots: int = 128, pref
             v = np.stack(listed["v"].to_numpy())
             orders = np.stack(listed["seen"].to_numpy())
             depth = orders.shape[1]
-            place = np.full((len(v), max(n_pivots, int(orders.max()) + 1)), depth, dtype=np.int16)
+            steps = np.arange(depth, dtype=np.int32)[:, None]
+            place = np.full((max(n_pivots, int(orders.max()) + 1), len(v)), depth, dtype=np.int32)
             if orders.min() >= 0:
-                np.put_along_axis(place, orders, np.arange(depth, dtype=np.int16)[None, :], axis=1)
+                np.put_along_axis(place, orders.T, steps, axis=0)
             take = max(least, int(keep * len(v)))
             for query_id, at, seen in zip(asking["query_id"], asking["v"], asking["seen"]):
                 near = np.arange(len(v))
                 if len(v) > take:
-                    theirs = place[:, seen]
-                    footrule = (np.abs(theirs - np.arange(depth)) + theirs - depth).sum(axis=1)
+                    footrule = np.maximum(place[seen], steps).sum(axis=0)  # half the footrule, up to a constant
                     near = np.flatnonzero(footrule <= np.partition(footrule, take - 1)[take - 1])
-                far = np.sqrt(((v[near] - at) ** 2).sum(axis=1))
+                apart = v[near]
+                apart -= at
+                apart *= apart
+                far = np.sqrt(apart.sum(axis=1))
                 last = np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)]
                 best = near[far <= last]
                 rows = sorted((f, int(i)) for f, n in zip(far[far <= last], best) for i in listed["ids"].iloc[n] if i != query_id)
