@@ -25,6 +25,14 @@ def test_templates_stay_in_their_first_document_only(spark, documents):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_once_many_documents_hold_them(spark, documents):
+    # made-up texts; "Chance words." stands in 19 of them, twice in each
+    texts = [f"All rights reserved.\n{'Chance words.' if i else 'Other'}\nChance words.\n7 8 9 10 11" if i < 19 else
+             " All  rights reserved.\n\n7 8 9 10 12" for i in range(20)]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(documents(list(enumerate(texts))).coalesce(1)).collect()}
+    assert got == {i: (t, 0) if i == 0 else (t.split("\n", 1)[1], 1) for i, t in enumerate(texts)}
+
+
 def test_stored_documents_keep_each_line_once(spark, small):
     before = spark.read.parquet(f"{small}/documents.parquet").collect()
     after = {r.doc_id: r for r in documents_without_boilerplate(spark, small).collect()}

@@ -40,7 +40,11 @@ class Codes(dict):
 
 
 def _tree_paths(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """One row per line: document ``at``, line ``pos``, ``leaf``, hash ``line`` and token hashes."""
+    """One row per line: document ``at``, line ``pos``, ``leaf``, hash ``line`` and token hashes.
+
+    Lines too short for a template have a leaf of their own and no tokens; ``met`` is 1 where a document
+    holds such a line for the first time, else 0, and null for other lines.
+    """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes()
         for batch in batches:
@@ -48,24 +52,30 @@ def _tree_paths(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
                 ats, texts = (c.to_pylist() for c in batch.slice(lo, 256).columns)
                 rows, lines = [], []
                 for at, text in zip(ats, texts):
+                    short = set()
                     for pos, raw in enumerate((text or b"").split(b"\n")):
-                        found = [codes[t] for t in raw.split()]  # on bytes: ASCII white space only
+                        words = raw.split()  # on bytes: ASCII white space only
+                        found = [codes[t] for t in words]
                         if len(found) >= least_tokens and len(found) - found.count(ANY) >= 2:
                             line = array("Q", found).tobytes()
                             rows.append((at, pos, len(found), xxhash.xxh64_intdigest(line[: 8 * depth], len(found)),
-                                         xxhash.xxh64_intdigest(line)))
+                                         xxhash.xxh64_intdigest(line), None))
                             lines.append(line)
+                        elif words:
+                            whole = xxhash.xxh64_intdigest(b" ".join(words))
+                            rows.append((at, pos, 0, whole, whole, int(whole not in short)))
+                            short.add(whole)
                 if rows:
-                    at, pos, size, leaf, whole = zip(*rows)
+                    at, pos, size, leaf, whole, met = zip(*rows)
                     tokens = np.frombuffer(b"".join(lines), dtype=np.uint64).astype(np.uint32).view(np.int32)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(at, pa.int64()), pa.array(pos, pa.int32()),
                         *[pa.array(np.array(h, dtype=np.uint64).view(np.int64)) for h in (leaf, whole)],
-                        pa.ListArray.from_arrays(np.cumsum([0, *size], dtype=np.int32), pa.array(tokens))],
-                        names=["at", "pos", "leaf", "line", "tokens"])
+                        pa.ListArray.from_arrays(np.cumsum([0, *size], dtype=np.int32), pa.array(tokens)),
+                        pa.array(met, pa.int32())], names=["at", "pos", "leaf", "line", "tokens", "met"])
 
     return docs.select("at", F.col("text").cast("binary").alias("text")).mapInArrow(
-        parse, "at long, pos int, leaf long, line long, tokens array<int>")
+        parse, "at long, pos int, leaf long, line long, tokens array<int>, met int")
 
 
 def _generalised(lines: DataFrame, alike: float) -> DataFrame:
@@ -80,20 +90,24 @@ def _generalised(lines: DataFrame, alike: float) -> DataFrame:
     return kinds.join(usual, "leaf").where(same >= alike * F.size("tokens")).select("leaf", "line")
 
 
-def recurring_lines(docs: DataFrame, depth: int = 3, least_tokens: int = 4, alike: float = 0.8) -> DataFrame:
+def recurring_lines(docs: DataFrame, depth: int = 3, least_tokens: int = 4, alike: float = 0.8,
+                    short_from: int = 20) -> DataFrame:
     """Lines to drop: ``at`` of the document and ``positions`` of its lines, from 0.
 
     ``docs`` has a unique ``at`` and ``text``. Lines of fewer than ``least_tokens`` tokens or two fixed
-    ones are never templates. A leaf holds one generalised template; its other lines recur only if they
+    ones are never templates; they recur if ``short_from`` documents or more hold the very same words, so
+    that chance repeats of a word or two stay. A leaf holds one generalised template; its other lines recur only if they
     are equal but for variable fields.
     """
     lines = cut_lineage(_tree_paths(docs, depth, least_tokens))
-    general = _generalised(lines, alike).select(F.col("leaf").alias("of"), F.col("line").alias("as"))
+    general = _generalised(lines.where("met IS NULL"), alike).select(F.col("leaf").alias("of"), F.col("line").alias("as"))
     template = F.when(F.col("as").isNotNull(), F.lit(0).cast("long")).otherwise(F.col("line"))
-    known = cut_lineage(lines.select("at", "pos", "leaf", "line").join(
+    known = cut_lineage(lines.select("at", "pos", "leaf", "line", "met").join(
         general, (F.col("leaf") == F.col("of")) & (F.col("line") == F.col("as")), "left")
-        .select("at", "pos", "leaf", template.alias("template")))
-    spread = known.groupBy("leaf", "template").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
+        .select("at", "pos", "leaf", template.alias("template"), "met"))
+    spread = known.groupBy("leaf", "template").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("met").alias("holders")).where(
+        (F.col("first") < F.col("last")) & (F.coalesce("holders", F.lit(short_from)) >= short_from))
     return (known.join(spread, ["leaf", "template"]).where(F.col("at") > F.col("first"))
             .groupBy("at").agg(F.collect_list("pos").alias("positions")))  # no more than the document's own lines
 
