@@ -46,6 +46,20 @@ def test_probabilities_sum_to_one(spark):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_refinement_reads_all_documents(spark, monkeypatch):
+    seen, counts_of = [], maxent._counts
+
+    def counted(training, model):
+        found = counts_of(training, model)
+        seen.append(float(found[0][0].sum()))
+        return found
+
+    monkeypatch.setattr(maxent, "_counts", counted)
+    training = spark.createDataFrame([(i, b"a b c") for i in range(40)], "slice long, text binary")  # made-up texts
+    maxent.train(training, maxent.word_counts(training))
+    assert seen == [40 * 4 * maxent.FEATURES]
+
+
 def test_odd_rows(spark):
     training = spark.createDataFrame([(1, None), (2, "")], "slice long, text string")
     counts = maxent.word_counts(training.withColumn("text", F.col("text").cast("binary")))

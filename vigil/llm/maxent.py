@@ -194,11 +194,10 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(training: DataFrame, counts: DataFrame, refinements: int = 1, share: int = 4, damping: float = 50.0) -> dict:
-    """Fit the model to ``training`` (``slice``, ``text``); ``counts`` are its stored word counts.
+def train(training: DataFrame, counts: DataFrame, refinements: int = 1, damping: float = 50.0) -> dict:
+    """Fit the model to ``training`` (``text``); ``counts`` are its stored word counts.
 
-    The first update reads all documents. Each refinement then reads one in ``share``, another part each
-    time. ``damping`` is the number of imagined occurrences that hold rare features near the prior.
+    Every update reads all documents. ``damping`` is the number of imagined occurrences that hold rare features near the prior.
     """
     top = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(FREQUENT - 1).collect()
     # neighbours in frequency share a class
@@ -218,8 +217,7 @@ def train(training: DataFrame, counts: DataFrame, refinements: int = 1, share: i
              "member": np.log(grid / grid.sum(axis=1, keepdims=True)).astype(np.float32),
              "weights": np.zeros((2, ROWS, WIDTH), dtype=np.float32)}
     for update in range(1 + refinements):
-        seen, expected = _counts(training.where(F.pmod("slice", F.lit(share)) == (update - 1) % share), model) \
-            if update else _first_counts(training, model)
+        seen, expected = _counts(training, model) if update else _first_counts(training, model)
         hold = damping * (expected + 1e-3) / (expected + 1e-3).sum(axis=2, keepdims=True)
         moved = model["weights"] + np.log((seen + hold) / (expected + hold)) / FEATURES
         model["weights"] = np.clip(moved, -20, 20).astype(np.float32)  # three of them never overflow
@@ -275,7 +273,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: dict) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under a model of six sevenths of them."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select(
-        F.col("doc_id").alias("at"), F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id").alias("slice"))
+        F.col("doc_id").alias("at"), F.col("text").cast("binary").alias("text"))
     aside = held_out(F.col("at"), 7, 2)
     training = docs.where(~aside)
     counts = cut_lineage(word_counts(training))
