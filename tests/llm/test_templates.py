@@ -1,6 +1,6 @@
 import random
 
-from vigil.llm.templates import documents_without_boilerplate, drop_recurring_lines
+from vigil.llm.templates import _generalised, documents_without_boilerplate, drop_recurring_lines
 
 
 def test_templates_stay_in_their_first_document_only(spark, documents):
@@ -25,6 +25,18 @@ def test_templates_stay_in_their_first_document_only(spark, documents):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_a_leaf_holds_several_templates_of_real_lines(spark, documents):
+    # made-up lines of ten words that start alike; those of one letter differ in a single word
+    alike = [f"Please see our {' '.join(c + w for w in ('one', 'two', 'six', 'ten', 'red', 'sky'))} {end}"
+             for c in "abcdef" for end in ("north", "south", "west")]
+    # each pair shares three words of five, so a mixture of both would agree with either in four
+    apart = [f"Was {c} that {c}{w}" for c in "ghijklmn" for w in ("are for", "ing nor")]
+    got = {r.doc_id: r.n_dropped for r in drop_recurring_lines(documents(list(enumerate(alike + apart))).coalesce(1)).collect()}
+    assert got == {i: int(i < len(alike) and i % 3 > 0) for i in range(len(alike + apart))}
+    lines = spark.createDataFrame([(1, i, [7, 7, 7, 7, 7, 7, 7, 7, 7, i]) for i in range(40)], "leaf long, line long, tokens array<int>")
+    assert {(r.line, r.template) for r in _generalised(lines, 0.8, block=10).collect()} == {(i, 0) for i in range(1, 40)}
+
+
 def test_short_lines_go_once_many_documents_hold_them(spark, documents):
     # made-up texts; "Chance words." stands in 19 of them, twice in each
     texts = [f"All rights reserved.\n{'Chance words.' if i else 'Other'}\nChance words.\n7 8 9 10 11" if i < 19 else

@@ -2,9 +2,9 @@
 
 A line goes down a tree of fixed depth: by its number of tokens, then by its leading tokens. Tokens with
 digits and addresses are variable fields and count as equal from the start. Lines that end in one leaf
-and agree with the leaf's usual tokens in most places are one template, whose other places are variable
-too. A template found in several documents is boilerplate: it stays in the first of them and goes from
-the rest. All steps are counts per key, so neither a common line nor a crowded leaf gathers in one task.
+and agree with each other in most places are one template, whose other places are variable too. A template
+found in several documents is boilerplate: it stays in the first of them and goes from the rest. Equal
+lines are counted per key and compared once, and crowded leaves in parts, so neither gathers in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -78,16 +79,48 @@ def _tree_paths(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
         parse, "at long, pos int, leaf long, line long, tokens array<int>, met int")
 
 
-def _generalised(lines: DataFrame, alike: float) -> DataFrame:
-    """Lines that agree with their leaf's most common tokens in a share ``alike`` of the places."""
-    kinds = lines.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"))
-    crowded = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
-    kinds = cut_lineage(kinds.join(crowded.select("leaf"), "leaf", "left_semi"))
-    usual = (kinds.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
-             .groupBy("leaf", "place").agg(F.max(F.struct("count", "token")).alias("top"))
-             .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", F.col("top.token").alias("token")))).alias("top")))
-    same = F.size(F.filter(F.zip_with("tokens", "top", lambda a, b: a == b.token), lambda equal: equal))
-    return kinds.join(usual, "leaf").where(same >= alike * F.size("tokens")).select("leaf", "line")
+def _linked(kinds: DataFrame, alike: float, *keys: str) -> DataFrame:
+    """Adds ``template`` to distinct lines: those linked by agreeing in a share ``alike`` of the places share one."""
+    @F.pandas_udf("array<long>")
+    def link(lines: pd.Series, tokens: pd.Series) -> pd.Series:
+        out = []
+        for names, rows in zip(lines, tokens):
+            words, found, left = np.stack(rows), np.array(names), np.arange(len(names))
+            while len(left):
+                waiting, left = [left[0]], left[1:]
+                name = names[waiting[0]]
+                while waiting and len(left):
+                    near = (words[left] == words[waiting.pop()]).sum(axis=1) >= alike * words.shape[1]
+                    found[left[near]] = name
+                    waiting.extend(left[near])
+                    left = left[~near]
+            out.append(found)
+        return pd.Series(out, index=lines.index, dtype=object)
+
+    leaves = kinds.groupBy("leaf", F.size("tokens"), *keys).agg(
+        F.array_sort(F.collect_list(F.struct("line", "tokens"))).alias("of"))
+    linked = leaves.withColumn("to", link("of.line", "of.tokens"))
+    return linked.select("leaf", *keys, F.explode(F.arrays_zip("of", "to")).alias("k")).select(
+        "leaf", *keys, "k.of.line", "k.of.tokens", F.col("k.to").alias("template"))
+
+
+def _generalised(lines: DataFrame, alike: float, block: int = 5_000) -> DataFrame:
+    """``template`` of each line that shares one with other lines of its leaf: ``leaf``, ``line``, ``template``.
+
+    Crowded leaves are cut into parts of about ``block`` distinct lines. Then the first lines of the parts'
+    templates are linked in turn.
+    """
+    # shorter lines that differ in one place already agree in too few
+    kinds = lines.where(F.size("tokens") - 1 >= alike * F.size("tokens")).groupBy("leaf", "line").agg(
+        F.first("tokens").alias("tokens"))
+    kinds = cut_lineage(kinds)
+    crowded = kinds.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    kinds = kinds.join(crowded.drop("n"), "leaf").withColumn("part", F.pmod("line", "parts"))
+    within = cut_lineage(_linked(kinds, alike, "parts", "part"))
+    across = _linked(within.where("parts > 1 AND line = template"), alike).select(
+        F.col("leaf").alias("in"), F.col("line").alias("was"), F.col("template").alias("now"))
+    return within.join(across, (F.col("leaf") == F.col("in")) & (F.col("template") == F.col("was")), "left").select(
+        "leaf", "line", F.coalesce("now", "template").alias("template")).where("line <> template")
 
 
 def recurring_lines(docs: DataFrame, depth: int = 3, least_tokens: int = 4, alike: float = 0.8,
@@ -96,15 +129,14 @@ def recurring_lines(docs: DataFrame, depth: int = 3, least_tokens: int = 4, alik
 
     ``docs`` has a unique ``at`` and ``text``. Lines of fewer than ``least_tokens`` tokens or two fixed
     ones are never templates; they recur if ``short_from`` documents or more hold the very same words, so
-    that chance repeats of a word or two stay. A leaf holds one generalised template; its other lines recur only if they
-    are equal but for variable fields.
+    that chance repeats of a word or two stay. Lines of a leaf that agree in a share ``alike`` of the places
+    are one template, and so are all that such pairs link; a leaf may hold many.
     """
     lines = cut_lineage(_tree_paths(docs, depth, least_tokens))
-    general = _generalised(lines.where("met IS NULL"), alike).select(F.col("leaf").alias("of"), F.col("line").alias("as"))
-    template = F.when(F.col("as").isNotNull(), F.lit(0).cast("long")).otherwise(F.col("line"))
+    general = _generalised(lines.where("met IS NULL"), alike).select(F.col("leaf").alias("of"), F.col("line").alias("as"), F.col("template").alias("shared"))
     known = cut_lineage(lines.select("at", "pos", "leaf", "line", "met").join(
         general, (F.col("leaf") == F.col("of")) & (F.col("line") == F.col("as")), "left")
-        .select("at", "pos", "leaf", template.alias("template"), "met"))
+        .select("at", "pos", "leaf", F.coalesce("shared", "line").alias("template"), "met"))
     spread = known.groupBy("leaf", "template").agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.sum("met").alias("holders")).where(
         (F.col("first") < F.col("last")) & (F.coalesce("holders", F.lit(short_from)) >= short_from))
