@@ -37,7 +37,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one stored first."""
-    rows = docs.select("*", F.monotonically_increasing_id().alias("_at"))
+    # stored, as another reading of the table may number its rows differently
+    rows = cut_lineage(docs.select("*", F.monotonically_increasing_id().alias("_at")))
     groups = simhash.near_duplicates(rows, doc_id="_at")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_at"))
     return rows.join(first, "_at", "left_semi").select(*docs.columns)

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from corpus_pipeline import drop_near_duplicates
 from vigil.llm.templates import _generalised, documents_without_boilerplate, drop_recurring_lines
 
 
@@ -59,3 +62,18 @@ def test_stored_documents_keep_each_line_once(spark, small):
     kept = {line for r in after.values() for line in (r.text or "").split("\n")}
     lost = [line for r in before for line in (r.text or "").split("\n") if line not in kept]
     assert gone > 0 and len(lost) <= 0.2 * gone
+
+
+@pytest.mark.parametrize("stage", [drop_recurring_lines, lambda docs: drop_near_duplicates(docs.sparkSession, docs, "")])
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, documents, tmp_path, stage):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefgh") + rng.choice("ijklmnop") * 3 for _ in range(80)) for _ in range(12)]  # made-up
+    path = str(tmp_path / "documents")
+    documents(list(enumerate(texts + texts))).repartition(4, "doc_id").write.parquet(path)
+    result = stage(spark.read.parquet(path))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        left = [r.text for r in result.collect() if r.text]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(left) == sorted(texts)

@@ -148,11 +148,11 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", **options) -> Data
     """Remove from every text the lines whose template an earlier document holds already.
 
     Adds ``n_dropped``, the number of lines removed; a column of that name is replaced. Null texts stay
-    null. The earlier document is the one that the stored table lists first; ``docs`` is read twice and
-    must list its rows alike each time, as a stored table does.
+    null. The earlier document is the one that ``docs`` lists first.
     """
     own = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_dropped"]
-    rows = docs.select(F.struct(*own).alias("row"), F.monotonically_increasing_id().alias("at"))
+    # stored, as another reading of the table may number its rows differently
+    rows = cut_lineage(docs.select(F.struct(*own).alias("row"), F.monotonically_increasing_id().alias("at")))
     body = F.col(f"row.`{text}`")
     drops = recurring_lines(rows.select("at", body.alias("text")), **options).withColumnRenamed("at", "of")
     left = F.filter(F.split(body, "\n"), lambda _, i: ~F.array_contains("positions", i))
