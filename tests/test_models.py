@@ -152,3 +152,51 @@ def test_saved_model_scores_rows_alike_under_any_partitioning(spark, tmp_path):
     b = sorted(tuple(r) for r in forest.predict_binary(model, rows.repartition(3)).collect())
     c = sorted(tuple(r) for r in forest.predict_binary(tuned.model, rows).collect())
     assert a == b == c and len(a) == 4
+
+
+def test_fold_scores_match_counted_pairs(spark):
+    import itertools
+    import random
+
+    from vigil.models.forest import fold_scores
+
+    rnd = random.Random(4)
+    rows = [(f, float(rnd.random() < 0.3), rnd.randrange(8) / 8) for f in range(3) for _ in range(60)]
+    rows += [(9, 0.0, 0.1), (9, 0.0, 0.4)]  # no positive row: no area
+    df = spark.createDataFrame(rows, "fold int, label double, score double")
+    got = {r.fold: r.quality for r in fold_scores(df, ["fold"], "binary").collect()}
+    for fold in range(3):
+        pos, neg = [[s for f, y, s in rows if f == fold and y == side] for side in (1.0, 0.0)]
+        wins = sum((p > n) + (p == n) / 2 for p, n in itertools.product(pos, neg))
+        assert abs(got[fold] - wins / len(pos) / len(neg)) < 1e-12
+    assert got[9] is None
+
+
+def test_smaller_forests_are_the_first_trees_of_a_grown_one(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from vigil.models import forest
+
+    rows = [(float(i % 2), Vectors.dense([i % 7, i % 5, i % 2 * 0.3 + i % 3])) for i in range(60)]
+    df = spark.createDataFrame(rows, ["y", "features"])
+    df = forest.labelled(df, "y", forest.MORTALITY)
+    grown = forest._grow(forest._forest(forest.MORTALITY), {"numTrees": 7, "maxDepth": 20}, df)
+    assert 0 < forest._deepest(grown) < 20
+    parts = forest._held_out(grown, [3, 7], df, forest.MORTALITY).collect()
+    assert sorted({r.trees for r in parts}) == [3, 7] and len(parts) == 120
+    assert all(0 <= r.score <= 1 for r in parts)
+
+
+def test_search_with_few_training_rows(spark):
+    import dataclasses
+
+    from vigil.models import forest
+
+    spec = dataclasses.replace(forest.DEATH_HOURS, grid={"numTrees": [2, 3], "maxDepth": [2]})
+    rows = spark.createDataFrame([(i, float(i), "A", 10.0 * i) for i in range(3)],
+                                 "icustay_id long, x double, g string, y double")
+    few = forest.tune_forest(rows, ["x"], ["g"], "y", spec)
+    assert few.model is not None and len(few.mean_scores) == 2
+    one = forest.tune_forest(rows.limit(1), ["x"], ["g"], "y", spec)
+    assert one.model is not None and one.mean_scores == [None, None] and one.best_index == 0
+    assert forest.tune_forest(rows.limit(0), ["x"], ["g"], "y", spec).model is None

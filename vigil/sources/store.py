@@ -10,7 +10,9 @@ Hadoop FileSystem API of the session, so they work on any shared store.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and modification times of all files under ``paths``."""
+    files = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        found = fs.listFiles(p, True)
+        while found.hasNext():
+            f = found.next()
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing any earlier version atomically; returns a reader."""
     spark = df.sparkSession
