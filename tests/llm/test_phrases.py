@@ -50,8 +50,8 @@ def test_phrases_match_plain_counting(spark, monkeypatch):
 
 def test_small_shards_lose_no_sequence(monkeypatch):
     words = ph._tokens(pa.array(["a b c a b c. a b", None, "b c a"]))
-    whole = ph.Automaton.build(*ph._shard(words, 0, len(words)))
-    cuts = [ph.Automaton.build(*ph._shard(words, i, min(i + 2, len(words)))) for i in range(0, len(words), 2)]
+    whole = ph._restricted(*ph._shard(words, 0, len(words)))
+    cuts = [ph._restricted(*ph._shard(words, i, min(i + 2, len(words)))) for i in range(0, len(words), 2)]
     joined = ph.union(ph.Automaton.load(c.dump()) for c in cuts)
 
     def listed(a):

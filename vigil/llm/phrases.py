@@ -72,20 +72,26 @@ class Automaton:
         return path[order], weight[order]
 
     def dump(self) -> bytes:
-        columns = {"words": self.symbols} | {f"{name}{depth}": pa.array(column) for depth, level in enumerate(self.levels)
-                                             for name, column in zip(("symbol", "weight", "fan"), level)}
-        table = pa.table({name: pa.ListArray.from_arrays([0, len(column)], column) for name, column in columns.items()})
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as out:
-            out.write_table(table)
-        return zstandard.compress(sink.getvalue(), 1)
+        """Compressed bytes; numbers are stored plane by plane, as most of their high bytes are zero."""
+        words = BREAK.join(self.symbols.to_pylist()).encode()
+        columns = [np.ascontiguousarray(column, "<u4") for level in self.levels for column in level]
+        sizes = np.array([len(words), *map(len, columns)], "<u4")
+        planes = [column.view(np.uint8).reshape(-1, 4).T.tobytes() for column in columns]
+        return zstandard.compress(b"".join([sizes.tobytes(), words, *planes]), 1)
 
     @classmethod
     def load(cls, data: bytes) -> Automaton:
-        row = pa.ipc.open_stream(zstandard.decompress(data)).read_all()
-        part = lambda name: row[name].chunk(0).values
-        return cls(part("words"), [tuple(part(f"{name}{depth}").to_numpy() for name in ("symbol", "weight", "fan"))
-                                   for depth in range(DEPTH)])
+        raw = zstandard.decompress(data)
+        n_words, *sizes = np.frombuffer(raw, "<u4", 1 + 3 * DEPTH).tolist()
+        at = 4 * (1 + 3 * DEPTH)
+        words = pc.split_pattern(pa.array([raw[at : at + n_words].decode()]), BREAK).flatten()
+        at += n_words
+        columns = []
+        for size in sizes:
+            planes = np.frombuffer(raw, np.uint8, 4 * size, at).reshape(4, size)
+            columns.append(np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64))
+            at += 4 * size
+        return cls(words, [tuple(columns[3 * d : 3 * d + 3]) for d in range(DEPTH)])
 
 
 def _ordered(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -256,8 +262,8 @@ def phrases(docs: DataFrame, least: int = 10, covered: int = 50, top: int = 2000
         .withColumn("bottom", wide("l") * wide("r")).withColumn("score", F.expr("top div bottom"))
     best = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).join(totals, "lang").select(
-        "lang", "rank", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang").select(
+        "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
 
 
 def document_phrases(spark: SparkSession, root: str) -> DataFrame:
