@@ -5,7 +5,6 @@ from vigil.sources.tables import (
     REQUIRED_COLUMNS,
     Sources,
     load_csv,
-    materialize,
     read_query,
     read_source,
     read_table,
@@ -16,7 +15,6 @@ __all__ = [
     "REQUIRED_COLUMNS",
     "Sources",
     "load_csv",
-    "materialize",
     "read_query",
     "read_source",
     "read_table",

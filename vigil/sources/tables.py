@@ -10,8 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.session import cut_lineage
+
 _L, _I, _D, _S, _TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 
 
@@ -92,33 +95,38 @@ def read_query(spark: SparkSession, sql: str, jdbc_url: str | None = None,
     return spark.sql(sql)
 
 
-def load_csv(spark: SparkSession, path: str, name: str | None = None,
-             schema: T.StructType | None = None, header: bool = True) -> DataFrame:
-    """Load raw CSV under a declared schema (never inferred).
-
-    Values that do not parse as their declared type become NULL, which the
-    ingest step then treats as invalid for required columns.
-    """
-    if schema is None:
-        if name is None:
-            raise ValueError("load_csv needs a schema or a known table name")
-        schema = SOURCE_SCHEMAS[name]
-    return (spark.read.schema(schema).option("header", str(header).lower())
-            .option("mode", "PERMISSIVE").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .csv(path))
+CSV_OPTIONS = {
+    "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a reader of the written table.
+def load_csv(spark: SparkSession, path: str, schema: T.StructType,
+             options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Records of comma-separated text under a declared schema, and those that do not fit it.
 
-    Writing cuts the lineage: downstream stages read the stored table instead of
-    recomputing the plan that produced it.
+    A record with a missing or extra field or an unreadable value is rejected whole. Rejected rows hold the record's
+    original ``text``, its ``first_field`` and the first unreadable ``bad_column`` (NULL where fields are missing).
+    NULL is written ``\\N``, so empty text stays text; quotes are doubled inside quoted text. Text may hold line
+    breaks, so Spark reads each file in one task: keep large extracts in many files. ``options`` override
+    :data:`CSV_OPTIONS`.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    how = CSV_OPTIONS | (options or {})
+    text = "_record"
+    # stored whole: a later query of a few columns would parse only those and miss faults in others
+    parsed = cut_lineage(spark.read.schema(T.StructType([*schema, T.StructField(text, T.StringType())]))
+              .options(**how, mode="PERMISSIVE", columnNameOfCorruptRecord=text).csv(path))
+    good = parsed.where(F.col(text).isNull()).drop(text)
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in [*schema.names, text]])
+    # a record that also fails as plain text lacks fields
+    fields = F.from_csv(text, F.lit(as_text.simpleString()[len("struct<"):-1].replace(":", " ").replace(",", ", ")),
+                        how | {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": text})
+    unreadable = F.coalesce(*[F.when(F.col(f"_f.{c}").isNotNull() & F.col(c).isNull(), F.lit(c)) for c in schema.names])
+    bad = parsed.where(F.col(text).isNotNull()).withColumn("_f", fields).select(
+        F.col(text).alias("text"), F.col(f"_f.{schema.names[0]}").alias("first_field"),
+        F.when(F.col(f"_f.{text}").isNull(), unreadable).alias("bad_column"))
+    return good, bad
 
 
 @dataclass
