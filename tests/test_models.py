@@ -200,3 +200,18 @@ def test_search_with_few_training_rows(spark):
     one = forest.tune_forest(rows.limit(1), ["x"], ["g"], "y", spec)
     assert one.model is not None and one.mean_scores == [None, None] and one.best_index == 0
     assert forest.tune_forest(rows.limit(0), ["x"], ["g"], "y", spec).model is None
+
+
+def test_exact_medians_of_odd_even_tied_and_empty_columns(spark):
+    import random
+    import statistics
+
+    rnd = random.Random(6)
+    columns = {"odd": [rnd.gauss(0, 1) for _ in range(2001)], "even": [rnd.gauss(5, 9) for _ in range(2000)],
+               "tied": [float(rnd.randrange(3)) for _ in range(1800)], "pair": [1.0, 4.0], "one": [7.0], "none": []}
+    rows = [tuple(v[i] if i < len(v) else None for v in columns.values()) for i in range(2001)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(4)
+    for accuracy in (10_000, 100):  # the second leaves many values outside the bracket
+        got = prep.exact_medians(df, list(columns), accuracy)
+        for c, v in columns.items():
+            assert got[c] == (len(v), statistics.median(v) if v else None)

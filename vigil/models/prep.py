@@ -2,19 +2,13 @@
 hour pivots and sequence tensors.
 
 Splits and folds depend only on the entity key and a seed (a 64-bit hash),
-never on row order or partitioning. Estimators follow the ``pyspark.ml``
-Estimator/Model protocol, so a ``Pipeline`` refits them inside every
-cross-validation fold and saves them with the fitted model.
+never on row order or partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,18 +74,44 @@ def drop_all_null(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("dropped", F.when(F.col("n_values") == 0, 1).otherwise(0))
 
 
+def exact_medians(rows: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> dict[str, tuple[int, float | None]]:
+    """Non-NULL count and exact median (mean of the middle two for an even count, None if empty) of each column.
+
+    A quantile sketch of every column, merged from all tasks, brackets its middle within a few parts of
+    ``accuracy``. Only the values inside the bracket are then counted one by one, so no task holds all
+    distinct values of a column.
+    """
+    at = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    values = {f"c{i}": F.col(c).cast("double") for i, c in enumerate(cols)}
+    found = rows.agg(*[e for k, v in values.items() for e in (
+        F.count(v).alias(f"{k}_n"), F.percentile_approx(v, at, accuracy).alias(f"{k}_q"))]).first()
+    held = {k: found[f"{k}_q"] for k in values if found[f"{k}_n"]}
+    if not held:
+        return {c: (0, None) for c in cols}
+    below = rows.agg(*[F.count(F.when(values[k] < lo, 1)).alias(k) for k, (lo, _) in held.items()]).first()
+    inside = F.array(*[F.struct(F.lit(k).alias("k"), F.when(values[k].between(lo, hi), values[k]).alias("value"))
+                       for k, (lo, hi) in held.items()])
+    counts = rows.select(F.explode(inside).alias("p")).select("p.*").where("value is not null").groupBy("k", "value").count()
+    places = F.create_map(*[F.lit(x) for k in held for x in (k, below[k])])
+    sizes = F.create_map(*[F.lit(x) for k in held for x in (k, found[f"{k}_n"])])
+    up_to = F.sum("count").over(Window.partitionBy("k").orderBy("value")) + places[F.col("k")]
+    ranked = counts.withColumn("last", up_to).withColumn("n", sizes[F.col("k")])
+    # the middle places are (n + 1) div 2 and n div 2 + 1, counted from 1
+    middle = ranked.where("last >= (n + 1) div 2 and last - count < n div 2 + 1").groupBy("k").agg(
+        (0.5 * F.min("value") + 0.5 * F.max("value")).alias("median")).collect()
+    medians = {r.k: r.median for r in middle}
+    return {c: (found[f"{k}_n"], medians.get(k)) for k, c in zip(values, cols)}
+
+
 def column_medians(train: DataFrame, cols: Sequence[str], approx: bool = False,
                    accuracy: int = 10000) -> DataFrame:
     """One row per column: non-NULL count and median (mean of the middle two for an even count)."""
-    aggs = []
-    for c in cols:
-        v = F.col(c).cast("double")
-        med = F.percentile_approx(v, 0.5, accuracy) if approx else F.percentile(v, F.lit(0.5))
-        aggs += [F.count(v).alias(f"n__{c}"), med.alias(f"m__{c}")]
-    agg = train.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"n__{c}").cast("bigint").alias("n"),
-                               F.col(f"m__{c}").cast("double").alias("median")) for c in cols])
-    return agg.select(F.explode(pairs).alias("p")).select("p.*")
+    if not approx:
+        found = exact_medians(train, cols, accuracy)
+        return train.sparkSession.createDataFrame([(c, *found[c]) for c in cols], "feature string, n long, median double")
+    agg = train.agg(*[F.struct(F.lit(c).alias("feature"), F.count(c).alias("n"), F.percentile_approx(
+        F.col(c).cast("double"), 0.5, accuracy).alias("median")).alias(f"c{i}") for i, c in enumerate(cols)])
+    return agg.select(F.explode(F.array(*agg.columns)).alias("p")).select("p.*")
 
 
 def impute_long(rows: DataFrame, key: str, cols: Sequence[str], medians: DataFrame) -> DataFrame:
@@ -109,86 +129,6 @@ def impute_long(rows: DataFrame, key: str, cols: Sequence[str], medians: DataFra
                       F.when(filled, 1).otherwise(0).alias("imputed"))
 
 
-class _HasCols(Params):
-    inputCols = Param(Params._dummy(), "inputCols", "columns to process", typeConverter=TypeConverters.toListString)
-
-    def getInputCols(self):
-        return self.getOrDefault(self.inputCols)
-
-
-class MedianImputer(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Fills NULLs with training medians (exact, or approximate for very large inputs).
-
-    Unlike ``pyspark.ml.feature.Imputer``, an even count takes the mean of the
-    two middle values, and a column without training values stays NULL.
-    """
-
-    approx = Param(Params._dummy(), "approx", "use percentile_approx", typeConverter=TypeConverters.toBoolean)
-
-    @keyword_only
-    def __init__(self, inputCols=None, approx=False):
-        super().__init__()
-        self._setDefault(approx=False)
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset):
-        cols = self.getInputCols()
-        rows = column_medians(dataset, cols, self.getOrDefault(self.approx)).collect()
-        found = {r["feature"]: r["median"] for r in rows}
-        model = MedianImputerModel(inputCols=cols, medians=[float("nan") if found[c] is None else found[c]
-                                                            for c in cols])
-        return model
-
-
-class MedianImputerModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted medians; NaN marks a column with no training value."""
-
-    medians = Param(Params._dummy(), "medians", "fitted medians", typeConverter=TypeConverters.toListFloat)
-
-    @keyword_only
-    def __init__(self, inputCols=None, medians=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset):
-        out = dataset
-        for c, m in zip(self.getInputCols(), self.getOrDefault(self.medians)):
-            if m == m:
-                out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(float(m))))
-            else:
-                out = out.withColumn(c, F.col(c).cast("double"))
-        return out
-
-
-class DropAllNull(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Finds the columns with no training value; the model drops them."""
-
-    @keyword_only
-    def __init__(self, inputCols=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset):
-        cols = self.getInputCols()
-        counts = {r["feature"]: r["n_values"] for r in non_null_counts(dataset, cols).collect()}
-        return ColumnSelector(inputCols=[c for c in cols if counts[c] > 0], droppedCols=[c for c in cols
-                                                                                        if counts[c] == 0])
-
-
-class ColumnSelector(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Keeps ``inputCols`` and removes ``droppedCols``."""
-
-    droppedCols = Param(Params._dummy(), "droppedCols", "columns removed", typeConverter=TypeConverters.toListString)
-
-    @keyword_only
-    def __init__(self, inputCols=None, droppedCols=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset):
-        return dataset.drop(*self.getOrDefault(self.droppedCols))
-
-
 def vocabulary(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct non-NULL training values per column with their 0-based code-point rank."""
     parts = None
@@ -226,82 +166,12 @@ def ordinal_codes(train: DataFrame, rows: DataFrame, key: str, cols: Sequence[st
     return out.select(key, *[f"{c}_code" for c in cols])
 
 
-class OrdinalEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Sorted-category integer codes as doubles; unseen or NULL values give -1."""
-
-    @keyword_only
-    def __init__(self, inputCols=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset):
-        cols = self.getInputCols()
-        vocab = vocabulary(dataset, cols).collect()
-        labels = {c: sorted(r["category"] for r in vocab if r["feature"] == c) for c in cols}
-        flat = [f"{c}\u0000{v}" for c in cols for v in labels[c]]
-        return OrdinalEncoderModel(inputCols=cols, labels=flat)
-
-
-class OrdinalEncoderModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Maps each category to its code with a literal map lookup."""
-
-    labels = Param(Params._dummy(), "labels", "column\\0category entries in code order",
-                   typeConverter=TypeConverters.toListString)
-
-    @keyword_only
-    def __init__(self, inputCols=None, labels=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset):
-        out = dataset
-        entries = [e.split("\u0000", 1) for e in self.getOrDefault(self.labels)]
-        for c in self.getInputCols():
-            cats = [v for col, v in entries if col == c]
-            if cats:
-                m = F.create_map(*[x for i, v in enumerate(cats) for x in (F.lit(v), F.lit(float(i)))])
-                code = F.coalesce(m[F.col(c).cast("string")], F.lit(-1.0))
-            else:
-                code = F.lit(-1.0)
-            out = out.withColumn(f"{c}_code", code)
-        return out
-
-
-class NullToNaN(Transformer, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Casts columns to double (NULL stays NULL) so a vector assembler can read them."""
-
-    @keyword_only
-    def __init__(self, inputCols=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset):
-        out = dataset
-        for c in self.getInputCols():
-            out = out.withColumn(c, F.col(c).cast("double"))
-        return out
-
-
-def signal_medians(seq: DataFrame, signals: Sequence[str]) -> dict[str, float | None]:
-    """Median of each signal over all input rows (model-sized: one number per signal)."""
-    row = seq.agg(*[F.percentile(F.col(s).cast("double"), F.lit(0.5)).alias(s) for s in signals]).first()
-    return {s: row[s] for s in signals}
-
-
 def _hour_matrix(seq: DataFrame, signals: Sequence[str], hours: Sequence[int], label: str) -> DataFrame:
-    meds = signal_medians(seq, signals)
-    aggs = [F.max(label).alias(label)]
-    for h in hours:
-        aggs.append(F.max(F.when(F.col("hr") == h, 1)).alias(f"_present_{h}"))
-        for s in signals:
-            filled = F.coalesce(F.col(s).cast("double"), F.lit(meds[s]).cast("double"))
-            aggs.append(F.max(F.when(F.col("hr") == h, filled)).alias(f"{s}__{h}"))
-    wide = seq.filter(F.col("hr").isin(list(hours))).groupBy("icustay_id").agg(*aggs)
-    for h in hours:
-        for s in signals:
-            wide = wide.withColumn(f"{s}__{h}", F.when(F.col(f"_present_{h}") == 1, F.col(f"{s}__{h}"))
-                                   .otherwise(F.lit(0.0)))
-    return wide
+    """One row per stay with every signal at every hour: its median where NULL, 0 where the hour is missing."""
+    medians = exact_medians(seq, signals)
+    filled = {s: F.coalesce(F.col(s).cast("double"), F.lit(medians[s][1]).cast("double")) for s in signals}
+    cells = [F.coalesce(F.max(F.when(F.col("hr") == h, filled[s])), F.lit(0.0)).alias(f"{s}__{h}") for h in hours for s in signals]
+    return seq.filter(F.col("hr").isin(list(hours))).groupBy("icustay_id").agg(F.max(label).alias(label), *cells)
 
 
 def pivot_hours(seq: DataFrame, signals: Sequence[str], hours: Sequence[int],
@@ -313,7 +183,7 @@ def pivot_hours(seq: DataFrame, signals: Sequence[str], hours: Sequence[int],
     """
     wide = _hour_matrix(seq, signals, hours, label)
     per_signal = F.array(*[F.struct(F.lit(s).alias("signal"),
-                                    *[F.coalesce(F.col(f"{s}__{h}"), F.lit(0.0)).alias(f"h{h}") for h in hours])
+                                    *[F.col(f"{s}__{h}").alias(f"h{h}") for h in hours])
                            for s in signals])
     out = wide.select("icustay_id", F.col(label).cast("int").alias(label), F.explode(per_signal).alias("p"))
     return out.select("p.signal", "icustay_id", *[f"p.h{h}" for h in hours], label)
@@ -323,5 +193,5 @@ def sequence_tensor(seq: DataFrame, signals: Sequence[str], hours: Sequence[int]
                     label: str = "hospital_expire_flag") -> DataFrame:
     """One ordered hours x signals matrix per stay (filling as in :func:`pivot_hours`) with its label."""
     wide = _hour_matrix(seq, signals, hours, label)
-    values = F.array(*[F.array(*[F.coalesce(F.col(f"{s}__{h}"), F.lit(0.0)) for s in signals]) for h in hours])
+    values = F.array(*[F.array(*[F.col(f"{s}__{h}") for s in signals]) for h in hours])
     return wide.select("icustay_id", values.alias("values"), F.col(label).cast("int").alias(label))

@@ -25,23 +25,23 @@ def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def interval_join(events: DataFrame, spans: DataFrame, key: str | Sequence[str], ts: str,
-                  start: str, end: str, slack_hours: float = 0.0,
-                  span_cols: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def interval_join(events: DataFrame, spans: DataFrame, key: str | Sequence[str], ts: str, start: str, end: str,
+                  slack_hours: float = 0.0, span_cols: Sequence[str] = (), bucket_hours: int = 72) -> DataFrame:
     """Events strictly inside each span widened by ``slack_hours`` on both sides.
 
-    An equi-join on ``key`` with a range residual; a NULL bound matches nothing.
-    ``span_cols`` are carried from the span side.
+    Spans are cut into time buckets of ``bucket_hours`` and joined on (``key``, bucket), so the events of a very long
+    span spread over many tasks. A NULL bound matches nothing. ``span_cols`` are carried from the span side.
     """
     keys = _as_list(key)
     slack = F.expr(f"INTERVAL {int(round(slack_hours * 3600))} SECONDS")
-    s = spans.select(*[F.col(k).alias(f"_span_{k}") for k in keys],
-                     F.col(start).alias("_span_start"), F.col(end).alias("_span_end"),
-                     *[F.col(c) for c in span_cols])
-    cond = [events[k] == s[f"_span_{k}"] for k in keys]
-    cond += [events[ts] > s["_span_start"] - slack, events[ts] < s["_span_end"] + slack]
-    joined = events.join(s, on=cond, how=how)
-    return joined.drop(*[f"_span_{k}" for k in keys], "_span_start", "_span_end")
+    bucket = lambda at: F.floor(epoch_micros(at) / F.lit(bucket_hours * 3_600_000_000))
+    s = spans.select(*[F.col(k).alias(f"_span_{k}") for k in keys], (F.col(start) - slack).alias("_span_start"),
+                     (F.col(end) + slack).alias("_span_end"), *span_cols).where("_span_start < _span_end")
+    s = s.withColumn("_span_bucket", F.explode(F.sequence(bucket("_span_start"), bucket("_span_end"))))
+    on = [F.col(k) == F.col(f"_span_{k}") for k in keys] + [F.col("_bucket") == F.col("_span_bucket")]
+    inside = (F.col(ts) > F.col("_span_start")) & (F.col(ts) < F.col("_span_end"))
+    return events.withColumn("_bucket", bucket(ts)).join(s, on).where(inside).drop(
+        *[f"_span_{k}" for k in keys], "_span_start", "_span_end", "_span_bucket", "_bucket")
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str], left_ts: str, right_ts: str,
@@ -175,14 +175,16 @@ def join_entities(stays: DataFrame, admissions: DataFrame, patients: DataFrame,
     return stays.join(admissions, admission_key, "inner").join(patients, patient_key, "inner")
 
 
-def attach_cohort(events: DataFrame, cohort: DataFrame, key: str, cohort_cols: Sequence[str]) -> DataFrame:
+def attach_cohort(events: DataFrame, cohort: DataFrame, key: str, cohort_cols: Sequence[str], spread: int = 8) -> DataFrame:
     """Events of the cohort's entities with the listed cohort columns (an inner equi-join on ``key``).
 
-    The join is left to adaptive execution: the cohort is broadcast only when
-    its measured size is under the broadcast threshold. Otherwise a skewed
-    event key is split if ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on.
+    A hash of the event deals each entity's events to ``spread`` parts, and every cohort row meets all of them, so
+    one entity with very many events does not fill a single task. Spark broadcasts the cohort when its size is
+    under the broadcast threshold.
     """
-    return events.join(cohort.select(key, *cohort_cols), key, "inner")
+    parts = cohort.select(key, *cohort_cols, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part"))
+    dealt = events.withColumn("_part", F.pmod(F.xxhash64(*events.columns), F.lit(spread)).cast("int"))
+    return dealt.join(parts, [key, "_part"]).drop("_part")
 
 
 def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str | Sequence[str]) -> DataFrame:
