@@ -215,3 +215,30 @@ def test_exact_medians_of_odd_even_tied_and_empty_columns(spark):
         got = prep.exact_medians(df, list(columns), accuracy)
         for c, v in columns.items():
             assert got[c] == (len(v), statistics.median(v) if v else None)
+
+
+def test_models_train_side_by_side_in_several_tasks_whatever_the_partitioning(spark):
+    rows = [(i, s, [float(i % 2), float(i % 3)], i % 2) for i in range(90) for s in ("a", "b", "c")]
+    df = spark.createDataFrame(rows, "k long, signal string, x array<double>, y int")
+    dealt = sequence.deal(df, "k", "x", "y", "signal", 4).withColumn("task", F.spark_partition_id())
+    assert dealt.select("task").distinct().count() > 4
+    assert all(r.n > 1 for r in dealt.groupBy("_model").agg(F.countDistinct("task").alias("n")).collect())
+    once, again = [sequence.train(d, "k", "x", "y", 1, 2, model_col="signal", epochs=2, seed=3)[0]
+                   for d in (df.coalesce(1), df.repartition(7))]
+    assert set(once) == {"a", "b", "c"}
+    for m in once:
+        for name in sequence.NAMES:
+            np.testing.assert_allclose(once[m][name], again[m][name], atol=1e-12)
+    assert sequence.train(df.limit(0), "k", "x", "y", 1, 2)[0] == {}
+
+
+def test_recurrent_jobs_cover_every_stay_once_and_add_up(spark, sf001):
+    from vigil.models import recurrent
+
+    out = recurrent.mortality_ensemble(spark, sf001, grid={"numTrees": [20], "maxDepth": [4]}).toPandas()
+    assert out.icustay_id.is_unique and set(out.split) == {"train", "validation", "test"}
+    shares = out[[c for c in out.columns if c.startswith("lstm_")] + ["probability"]]
+    assert shares.shape[1] == 7 and shares.notna().all().all() and ((shares >= 0) & (shares <= 1)).all().all()
+    acc = recurrent.accuracy_by_split(spark, sf001).toPandas()
+    assert len(acc) == 21 and acc.accuracy.between(0, 1).all()
+    assert set(acc.groupby("signal").n.sum()) == {len(out)}

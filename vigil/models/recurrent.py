@@ -1,11 +1,14 @@
-"""Sequence-model jobs: the per-signal and multivariate LSTMs and their accuracy per split."""
+"""Sequence-model jobs: the per-signal and multivariate LSTMs, their accuracy per split, and a forest on top of them."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.models import prep, sequence
+from vigil.models import forest, prep, sequence
+from vigil.operators import metrics
 from vigil.plans import ClinicalPipeline, specs
 from vigil.session import cut_lineage
 
@@ -13,8 +16,8 @@ KEY = "icustay_id"
 LABEL = "hospital_expire_flag"
 
 
-def _inputs(spark: SparkSession, root: str, seed: int):
-    seq = cut_lineage(ClinicalPipeline.from_parquet(spark, root).sequence_input)
+def _inputs(pipe: ClinicalPipeline, seed: int):
+    seq = cut_lineage(pipe.sequence_input)
     split = prep.entity_split(seq, KEY, (0.6, 0.2, 0.2), seed)
     return seq, split
 
@@ -28,9 +31,9 @@ def _scored(rows: DataFrame, probs: DataFrame, model_col: str | None) -> DataFra
 
 
 def lstm_multivariate(spark: SparkSession, root: str, seed: int = 200, epochs: int = 10, batch: int = 3,
-                      hidden: int = 5) -> DataFrame:
+                      hidden: int = 5, pipe: ClinicalPipeline | None = None) -> DataFrame:
     """One LSTM over 7 hourly steps of 6 vitals per stay, trained on the training stays only."""
-    seq, split = _inputs(spark, root, seed)
+    seq, split = _inputs(pipe or ClinicalPipeline.from_parquet(spark, root), seed)
     tensor = prep.sequence_tensor(seq, specs.SEQUENCE_SIGNALS, specs.SEQUENCE_HOURS)
     rows = cut_lineage(tensor.join(split, KEY).select(KEY, "split", F.col(LABEL).alias("actual"),
                                                      F.flatten("values").alias("x")))
@@ -44,9 +47,9 @@ def lstm_multivariate(spark: SparkSession, root: str, seed: int = 200, epochs: i
 
 
 def lstm_per_signal(spark: SparkSession, root: str, seed: int = 200, epochs: int = 10, batch: int = 3,
-                    hidden: int = 5) -> DataFrame:
+                    hidden: int = 5, pipe: ClinicalPipeline | None = None) -> DataFrame:
     """Six LSTMs, one per vital sign, each reading a stay's seven hourly values as one step."""
-    seq, split = _inputs(spark, root, seed)
+    seq, split = _inputs(pipe or ClinicalPipeline.from_parquet(spark, root), seed)
     hours = prep.pivot_hours(seq, specs.SEQUENCE_SIGNALS, specs.SEQUENCE_HOURS)
     x = F.array(*[F.col(f"h{h}") for h in specs.SEQUENCE_HOURS])
     rows = cut_lineage(hours.join(split, KEY).select("signal", KEY, "split", F.col(LABEL).alias("actual"),
@@ -61,11 +64,34 @@ def lstm_per_signal(spark: SparkSession, root: str, seed: int = 200, epochs: int
     return out.select("signal", KEY, "split", F.col("actual").cast("int"), "probability", "predicted")
 
 
+def mortality_ensemble(spark: SparkSession, root: str, seed: int = 200, grid: dict[str, list] | None = None) -> DataFrame:
+    """In-hospital death predicted by a forest over the six recurrent models' probabilities and the other stay features.
+
+    The recurrent models stand in for the summaries of the vital signs that they read. Both stages, their
+    preparation and the forest's settings learn from the training stays alone; without any, predictions are NULL.
+    """
+    pipe = ClinicalPipeline.from_parquet(spark, root)
+    signals = lstm_per_signal(spark, root, seed, pipe=pipe)
+    columns = [f"lstm_{s}" for s in specs.SEQUENCE_SIGNALS]
+    first = signals.groupBy(KEY, "split", "actual").agg(*[
+        F.max(F.when(F.col("signal") == s, F.col("probability"))).alias(c) for s, c in zip(specs.SEQUENCE_SIGNALS, columns)])
+    read = {f"{s}_{part}" for s in specs.SEQUENCE_SIGNALS for part in ("mean", "max", "min")}
+    numeric = [c for c in specs.numeric_inputs() if c not in read]
+    features = pipe.features(6).select(KEY, *numeric, *specs.CATEGORICAL_INPUTS)
+    rows = cut_lineage(first.join(features, KEY, "left"))
+    spec = replace(forest.MORTALITY, grid=grid or {"numTrees": [250], "maxDepth": [5, 10]})
+    fitted = forest.tune_forest(rows.where("split = 'train'"), [*columns, *numeric], specs.CATEGORICAL_INPUTS, "actual", spec)
+    if fitted.model is None:
+        return rows.select(KEY, "split", "actual", *columns, F.lit(None).cast("double").alias("probability"),
+                           F.lit(None).cast("int").alias("predicted"))
+    return rows.join(forest.predict_binary(fitted.model, rows, KEY), KEY).select(
+        KEY, "split", "actual", *columns, "probability", "predicted")
+
+
 def accuracy_by_split(spark: SparkSession, root: str, seed: int = 200) -> DataFrame:
     """Accuracy per signal and split of the per-signal models, plus the multivariate model as 'all'."""
-    from vigil.operators.metrics import accuracy_by_split as acc
-
-    per = lstm_per_signal(spark, root, seed)
-    multi = lstm_multivariate(spark, root, seed).withColumn("signal", F.lit("all"))
-    both = per.unionByName(multi.select(*per.columns))
-    return acc(both, ["signal", "split"]).select("signal", "split", "n", "accuracy")
+    pipe = ClinicalPipeline.from_parquet(spark, root)
+    per = lstm_per_signal(spark, root, seed, pipe=pipe)
+    multi = lstm_multivariate(spark, root, seed, pipe=pipe).withColumn("signal", F.lit("all"))
+    return metrics.accuracy_by_split(per.unionByName(multi.select(*per.columns)), ["signal", "split"]).select(
+        "signal", "split", "n", "accuracy")

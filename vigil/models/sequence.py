@@ -4,21 +4,20 @@ The network reads ``steps`` vectors of ``input_size`` values, runs one LSTM
 layer of ``hidden`` units, and maps the last hidden state through a linear
 layer and a sigmoid; the loss is binary cross-entropy and the optimizer Adam.
 
-Training is data-parallel by parameter averaging: each epoch is one Spark
-job in which every partition (``mapInPandas``) starts from the broadcast
-weights and optimizer state, runs minibatch Adam over its shard, and returns
-its weights; the driver averages them by row count. With a single partition
-this is plain sequential minibatch training. Only weights (a few hundred
-numbers per model) travel to the driver. Several models (one per ``model_key``
-value, such as one per vital sign) train in the same jobs.
+Training is data-parallel, in the same way at every size: a hash of the key deals the rows to ``shards``
+shards. Each epoch is one Spark job in which every shard starts from the shared weights and optimizer
+state and runs minibatch Adam over its rows as they arrive. The shared weights then move by the sum of the
+shards' movements, about as far as if their batches had followed each other; the optimizer's running
+means are averaged by row count. Only weights (a few hundred numbers per model and shard) travel to
+the driver. Several models (one per ``model_key`` value, such as one per vital sign) train side by side.
 """
 
 from __future__ import annotations
 
+import copy
 import pickle
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -113,46 +112,53 @@ def _matrix(col: pd.Series, steps: int, size: int) -> np.ndarray:
 
 
 def _epoch_fn(state_bc, steps, size, batch, seed, epoch):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True).sort_values(["_model", "_key"])
-        state = pickle.loads(state_bc.value)
-        rows = []
-        for model_key, grp in part.groupby("_model", sort=True):
-            p, m, v, t = (dict((k, a.copy()) for k, a in d.items()) if isinstance(d, dict) else d
-                          for d in state[model_key])
-            X = _matrix(grp["_x"], steps, size)
-            y = grp["_y"].to_numpy(dtype=float)
-            first = int(grp["_key"].iloc[0])
-            rng = np.random.default_rng([seed, epoch, first & 0x7FFFFFFF])
-            order = rng.permutation(len(y))
-            losses = []
-            for s in range(0, len(order), batch):
-                idx = order[s:s + batch]
-                loss, grads = loss_and_grads(p, X[idx], y[idx])
-                t = adam_update(p, grads, m, v, t)
-                losses.append(loss * len(idx))
-            rows.append((str(model_key), pickle.dumps((p, m, v, t)), len(y), float(np.sum(losses))))
-        yield pd.DataFrame(rows, columns=["model", "blob", "n", "loss_sum"])
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Train every shard of this task; a shard's rows follow each other, possibly over several frames."""
+        shared = pickle.loads(state_bc.value)
+        at, state, n, loss_sum, rng = None, None, 0, 0.0, None
+
+        def result() -> pd.DataFrame:
+            return pd.DataFrame([(at[0], pickle.dumps(state), n, loss_sum)], columns=["model", "blob", "n", "loss_sum"])
+
+        for frame in frames:
+            for key, rows in frame.groupby(["_model", "_shard"], sort=False):
+                if key != at:
+                    if at:
+                        yield result()
+                    at, n, loss_sum, rng = key, 0, 0.0, np.random.default_rng([seed, epoch, int(key[1])])
+                    state = copy.deepcopy(shared[key[0]])
+                X, y = _matrix(rows["_x"], steps, size), rows["_y"].to_numpy(dtype=float)
+                order = rng.permutation(len(y))
+                for start in range(0, len(order), batch):
+                    idx = order[start:start + batch]
+                    loss, grads = loss_and_grads(state[0], X[idx], y[idx])
+                    state = (*state[:3], adam_update(state[0], grads, *state[1:]))
+                    loss_sum += loss * len(idx)
+                n += len(y)
+        if at:
+            yield result()
     return run
 
 
+def deal(df: DataFrame, key: str, x_col: str, y_col: str, model_col: str | None, shards: int) -> DataFrame:
+    """Training rows with each model's shards in partitions of their own, as far as hashing separates them."""
+    data = df.select(F.col(key).cast("long").alias("_key"), F.col(x_col).alias("_x"), F.col(y_col).cast("double").alias("_y"),
+                     (F.col(model_col).cast("string") if model_col else F.lit("model")).alias("_model"))
+    data = data.withColumn("_shard", F.pmod(F.xxhash64("_key"), F.lit(shards)).cast("int"))
+    models = data.select("_model").distinct().count()
+    return data.repartition(max(1, models * shards), "_model", "_shard").sortWithinPartitions("_model", "_shard", "_key")
+
+
 def train(df: DataFrame, key: str, x_col: str, y_col: str, steps: int, input_size: int,
           model_col: str | None = None, hidden: int = 5, epochs: int = 10, batch: int = 3, seed: int = 0,
-          rows_per_partition: int = 200_000):
+          shards: int = 4):
     """Train one network per ``model_col`` value; returns ({model: params}, [mean loss per epoch per model]).
 
-    ``x_col`` is a flat array of ``steps * input_size`` values per row (step-major).
+    ``x_col`` is a flat array of ``steps * input_size`` values per row (step-major). More ``shards`` use more
+    cores, but their movements, made without each other, add up less exactly. Without rows there are no models.
     """
     spark = df.sparkSession
-    data = df.select(F.col(key).cast("long").alias("_key"), F.col(x_col).alias("_x"),
-                     F.col(y_col).cast("double").alias("_y"),
-                     (F.col(model_col).cast("string") if model_col else F.lit("model")).alias("_model"))
-    n = data.count()
-    parts = max(1, -(-n // rows_per_partition))
-    data = data.repartition(parts, "_key").cache()
+    data = deal(df, key, x_col, y_col, model_col, shards).cache()
     models = [r[0] for r in data.select("_model").distinct().collect()]
     state = {}
     for i, mk in enumerate(sorted(models)):
@@ -170,9 +176,10 @@ def train(df: DataFrame, key: str, x_col: str, y_col: str, steps: int, input_siz
         losses = {}
         for mk, parts_out in merged.items():
             total = sum(nn for _, nn, _ in parts_out)
-            avg = [{k: sum(st[j][k] * nn for st, nn, _ in parts_out) / total for k in NAMES} for j in range(3)]
-            t = max(st[3] for st, _, _ in parts_out)
-            state[mk] = (avg[0], avg[1], avg[2], t)
+            before = state[mk][0]
+            moved = {k: before[k] + sum(st[0][k] - before[k] for st, _, _ in parts_out) for k in NAMES}
+            first, second = [{k: sum(st[j][k] * nn for st, nn, _ in parts_out) / total for k in NAMES} for j in (1, 2)]
+            state[mk] = (moved, first, second, max(st[3] for st, _, _ in parts_out))
             losses[mk] = sum(ls for _, _, ls in parts_out) / total
         history.append(losses)
     data.unpersist()
