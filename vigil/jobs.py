@@ -220,16 +220,29 @@ def load_source_tables(spark: SparkSession, root: str, out_root: str | None = No
     return load(spark, root, out_root or scratch_path(spark, "sources"))
 
 
+def _derived_root(spark: SparkSession, root: str) -> str:
+    """Where the derived tables of a folder of extracts are kept if the caller names no place."""
+    from hashlib import sha256
+
+    from vigil.session import scratch_path
+
+    return scratch_path(spark, "derived", sha256(root.rstrip("/").encode()).hexdigest()[:16])
+
+
 def refresh_derived_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rebuild the twelve derived tables in dependency order; one row per table with its row count."""
-    import uuid
-
     from vigil.plans.refresh import refresh_derived_tables as refresh
-    from vigil.session import scratch_path
     from vigil.sources.tables import Sources
 
-    target = out_root or scratch_path(spark, "derived", uuid.uuid4().hex[:12])
-    return refresh(spark, Sources.from_parquet(spark, root), target)
+    return refresh(spark, Sources.from_parquet(spark, root), out_root or _derived_root(spark, root))
+
+
+def query_stored_tables(spark: SparkSession, root: str, question: str | None = None) -> DataFrame:
+    """Answer a question in SQL over the stored derived tables, which are built first."""
+    from vigil.plans import refresh
+
+    refresh_derived_tables(spark, root)
+    return refresh.ask(spark, _derived_root(spark, root), *[question] if question else [])
 
 
 __all__ = [name for name, obj in dict(globals()).items()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from vigil.plans import hourly
 from vigil.plans.cohort import build_cohort
-from vigil.sources.store import replace_table
+from vigil.session import cut_lineage
+from vigil.sources.store import read_stored, replace_table
 from vigil.sources.tables import Sources
 
 KEYS = ["icustay_id", "hr"]
@@ -31,16 +32,18 @@ def build_vitals_store(sources: Sources, path: str) -> DataFrame:
 def merge_late_rows(sources: Sources, late: DataFrame, path: str) -> DataFrame:
     """Upsert the stay-hours affected by ``late`` (already part of ``sources.chartevents``) into the store."""
     spark: SparkSession = late.sparkSession
-    old_cohort = spark.read.parquet(f"{path}/cohort")
-    stored = spark.read.parquet(f"{path}/vitals")
-    cohort = build_cohort(sources.patients, sources.admissions, sources.icustays, sources.chartevents)
+    old_cohort = read_stored(spark, f"{path}/cohort")
+    stored = read_stored(spark, f"{path}/vitals")
+    # stored once, as every branch below reads it
+    cohort = cut_lineage(build_cohort(sources.patients, sources.admissions, sources.icustays, sources.chartevents))
     compare = ["intime", "outtime", "excluded"]
     changed = (cohort.select("icustay_id", *compare).alias("n")
                .join(old_cohort.select("icustay_id", *compare).alias("o"), "icustay_id", "full_outer")
                .filter(~(F.col("n.intime").eqNullSafe(F.col("o.intime")) & F.col("n.outtime").eqNullSafe(F.col("o.outtime"))
                          & F.col("n.excluded").eqNullSafe(F.col("o.excluded"))))
                .select("icustay_id").distinct())
-    touched = hourly.vital_rows(late, cohort).select(*KEYS).distinct()
+    changed = cut_lineage(changed)
+    touched = cut_lineage(hourly.vital_rows(late, cohort).select(*KEYS).distinct())
     rows = hourly.vital_rows(sources.chartevents, cohort)
     redo_stays = rows.join(changed, "icustay_id", "left_semi")
     redo_keys = rows.join(touched, KEYS, "left_semi")

@@ -1,11 +1,10 @@
-"""Atomic table replacement on the cluster file system.
-
-A table is written to a staging folder beside its final path and then
-renamed into place, so readers and restarted jobs see either the old table
-or the whole new one, never a partial or doubled one. The replaced version is
-renamed to ``<path>.previous-<id>`` and kept for rollback; removing old
-versions is left to the store's retention policy. Paths are handled with the
-Hadoop FileSystem API of the session, so they work on any shared store.
+"""Stored tables that are replaced in one step.
+
+Each version of a table is a folder of its own, hidden inside the table's path. A small numbered pointer
+names the folder to read, and appears by a single rename once the folder is complete. A stop between any
+two steps leaves the version before it in place, and readers that have begun keep their files. Versions
+stay for rollback until the store's retention policy removes them. Paths are handled by the session's
+Hadoop FileSystem, so they work on any shared store.
 """
 
 from __future__ import annotations
@@ -40,21 +39,46 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier version atomically; returns a reader."""
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to a path that does not exist yet and appears whole or not at all."""
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    fs, final = _fs(spark, path)
-    _, stage = _fs(spark, staging)
-    if fs.exists(final):
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(final, old):
-            raise OSError(f"could not set aside the earlier version of {path}")
-        if not fs.rename(stage, final):
-            fs.rename(old, final)
-            raise OSError(f"could not put the new version of {path} in place; the earlier one is back")
-    elif not fs.rename(stage, final):
+    df.write.parquet(staging)
+    fs, source = _fs(spark, staging)
+    if not fs.rename(source, _fs(spark, path)[1]):
         raise OSError(f"could not put {path} in place")
-    return spark.read.parquet(path)
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder of the newest version."""
+    fs, pointers = _fs(spark, f"{path.rstrip('/')}/_versions")
+    if not fs.exists(pointers):
+        return None
+    names = [f.getPath().getName().split("-") for f in fs.listStatus(pointers)]
+    found = max(((int(n[0]), n[1]) for n in names if len(n) == 2 and n[0].isdigit()), default=None)
+    return found and (found[0], f"{path.rstrip('/')}/_data-{found[1]}")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole version of the table stored at ``path``."""
+    found = _current(spark, path)
+    if not found:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    return spark.read.parquet(found[1])
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the new version of the table at ``path`` and return a reader of it."""
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    folder = f"{path.rstrip('/')}/_data-{version}"
+    df.write.parquet(folder)
+    fs, pointers = _fs(spark, f"{path.rstrip('/')}/_versions")
+    number = (_current(spark, path) or (0,))[0] + 1
+    waiting = _fs(spark, f"{path.rstrip('/')}/_waiting-{version}")[1]
+    fs.mkdirs(pointers)
+    fs.create(waiting).close()
+    # the pointer's name says all, so it is never seen half-written
+    if not fs.rename(waiting, _fs(spark, f"{path.rstrip('/')}/_versions/{number:012d}-{version}")[1]):
+        raise OSError(f"could not switch {path} to its new version; the earlier one stays")
+    return spark.read.parquet(folder)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.session import cut_lineage
+from vigil.sources.store import exists, read_stored
 
 _L, _I, _D, _S, _TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 
@@ -84,15 +85,25 @@ def read_table(spark: SparkSession, name: str, root: str | None = None,
     return spark.read.parquet(_join(root, name))
 
 
-def read_query(spark: SparkSession, sql: str, jdbc_url: str | None = None,
+def read_query(spark: SparkSession, sql: str, tables: dict[str, str] | None = None, jdbc_url: str | None = None,
                jdbc_options: dict[str, str] | None = None) -> DataFrame:
-    """Run a joined, filtered projection: Spark SQL over registered views, or a pushed JDBC query."""
+    """The answer to a query over stored tables, given as name and path, or over a database by JDBC.
+
+    The names are known to this query alone: they live in a session of its own and hide no other table. As
+    the text runs inside a SELECT, statements that change something are errors.
+    """
     if jdbc_url:
         reader = spark.read.format("jdbc").option("url", jdbc_url).option("query", sql)
         for key, value in (jdbc_options or {}).items():
             reader = reader.option(key, value)
         return reader.load()
-    return spark.sql(sql)
+    session = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(key, spark.conf.get(key))
+    for name, path in (tables or {}).items():
+        if exists(session, path):
+            read_stored(session, path).createOrReplaceTempView(name)
+    return session.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
 
 
 CSV_OPTIONS = {
