@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.plans import ClinicalPipeline
 from vigil.plans import gas as gas_plan
-from vigil.plans import quality, reports
+from vigil.plans import constraints, quality, reports
 from vigil.sources.tables import read_source
 
 
@@ -170,6 +170,35 @@ def death_class_sizes(spark: SparkSession, root: str) -> DataFrame:
     return reports.death_class_sizes(_pipeline(spark, root).death_labels)
 
 
+def hourly_labs_by_stay(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly means of nineteen laboratory measures per included stay."""
+    return _pipeline(spark, root).labs_by_stay
+
+
+def gas_samples_by_stay(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly arterial blood gases per included stay."""
+    return _pipeline(spark, root).gas_by_stay
+
+
+def cohort_exclusion_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stays that each exclusion flag removes from the study cohort, alone and with others."""
+    return reports.cohort_exclusion_report(_pipeline(spark, root).cohort)
+
+
+def _all_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_source(spark, root, name) for name in constraints.KEYS}
+
+
+def check_source_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the raw extracts that break a key or a reference between tables."""
+    return constraints.check_source_constraints(_all_sources(spark, root))
+
+
+def item_use_report(spark: SparkSession, root: str) -> DataFrame:
+    """Item codes per event table with their rows and whether any measure reads them."""
+    return constraints.item_use_report(_all_sources(spark, root))
+
+
 def vital_range_report(spark: SparkSession, root: str) -> DataFrame:
     """Valid, out-of-range, unreadable and error chart rows per vital measure and item."""
     return quality.vital_range_report(read_source(spark, root, "chartevents"))

@@ -94,27 +94,36 @@ def arterial_specimen_score(samples_with_chart: DataFrame) -> DataFrame:
     return samples_with_chart.withColumn("specimen_prob", logistic_score(specs.ARTERIAL_INTERCEPT, terms))
 
 
-def scored_samples(gas: DataFrame, cohort: DataFrame, chartevents: DataFrame) -> DataFrame:
+def scored_samples(samples: DataFrame, chartevents: DataFrame) -> DataFrame:
     """Candidate samples with recent SpO2, recent FiO2 and the arterial probability."""
-    samples = gas_candidates(gas, cohort)
     with_spo2 = latest_spo2_before_gas(samples, chartevents)
     with_fio2 = latest_fio2_before_gas(with_spo2, chartevents)
     return arterial_specimen_score(with_fio2)
 
 
-def arterial_blood_gas(scored: DataFrame, threshold: float = specs.ARTERIAL_THRESHOLD) -> DataFrame:
-    """Hourly arterial gases per admission.
+def arterial_blood_gas(scored: DataFrame, threshold: float = specs.ARTERIAL_THRESHOLD, key: str = "hadm_id") -> DataFrame:
+    """Hourly arterial gases per admission, or per another ``key`` of the samples.
 
-    Within each (admission, hr) only the latest samples are kept, and then only
+    Within each (``key``, hr) only the latest samples are kept, and then only
     those labelled arterial or scored above ``threshold``, so a later venous
     sample hides an earlier arterial one. Adds the predicted specimen, the
     alveolar-arterial gradient and the P/F ratio.
     """
-    latest = latest_in_bucket(scored, ["hadm_id", "hr"], "charttime")
+    latest = latest_in_bucket(scored, [key, "hr"], "charttime")
     prob = F.col("specimen_prob")
     kept = latest.filter((F.col("specimen") == "ART") | (prob > threshold))
     f = F.coalesce(F.col("fio2"), F.col("fio2_chartevents"))
     gradient, ratio = oxygenation("po2", "pco2", f)
     out = (kept.withColumn("specimen_pred", F.coalesce(F.col("specimen"), F.when(prob > threshold, F.lit("ART"))))
            .withColumn("aado2_calc", gradient).withColumn("pao2fio2ratio", ratio))
-    return out.select(*ARTERIAL_COLUMNS)
+    return out.select(*dict.fromkeys([key, *ARTERIAL_COLUMNS]))
+
+
+def arterial_gas_by_stay(scored: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Hourly arterial gases per included stay, in hours from that stay's own start.
+
+    Every stay of an admission sees all its samples, so a stay's rows do not depend on the other stays.
+    """
+    stays = included(cohort).select("hadm_id", "icustay_id", F.col("intime").alias("_intime"))
+    samples = scored.drop("hr").join(stays, "hadm_id").withColumn("hr", relative_hour("charttime", "_intime"))
+    return arterial_blood_gas(samples, key="icustay_id")

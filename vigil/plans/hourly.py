@@ -82,20 +82,28 @@ def hourly_gcs(chartevents: DataFrame, cohort: DataFrame) -> DataFrame:
                        F.col("endotrachflag").cast("int"))
 
 
-def hourly_labs(labevents: DataFrame, cohort: DataFrame, key: str = "hadm_id") -> DataFrame:
+def hourly_labs(labevents: DataFrame, cohort: DataFrame) -> DataFrame:
     """Hourly means of nineteen laboratory measures per admission of an included stay.
 
-    Rows join the cohort on ``key`` (admission by default, so an admission with
-    two included stays counts a row once per stay and pools both in one
-    (admission, hr) group); pass ``key='icustay_id'`` after attaching stays to
-    key by stay instead.
+    An admission with two included stays counts a row once per stay and pools
+    both in one (admission, hr) group; :func:`hourly_labs_by_stay` keeps them apart.
     """
-    lab = select_items(labevents.select(key, "itemid", "charttime", "valuenum"), all_items(specs.LABS))
-    lab = lab.filter(F.col(key).isNotNull())
-    lab = _attach(lab, cohort, key)
+    lab = select_items(labevents.select("hadm_id", "itemid", "charttime", "valuenum"), all_items(specs.LABS))
+    lab = _attach(lab.filter(F.col("hadm_id").isNotNull()), cohort, "hadm_id")
     lab = lab.withColumn("hr", relative_hour("charttime", "_intime"))
-    out = pivot_events(lab, [key, "hr"], specs.LABS)
-    return out.select(key, "hr", *[m.name for m in specs.LABS])
+    return pivot_events(lab, ["hadm_id", "hr"], specs.LABS).select(*LAB_COLUMNS)
+
+
+def hourly_labs_by_stay(labevents: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Hourly means of the laboratory measures per included stay, in hours from that stay's own start.
+
+    Only positive values make a row. A stay's rows do not depend on other stays of its admission.
+    """
+    lab = select_items(labevents.select("hadm_id", "itemid", "charttime", "valuenum"), all_items(specs.LABS))
+    stays = included(cohort).select("hadm_id", "icustay_id", F.col("intime").alias("_intime"))
+    lab = attach_cohort(lab.where("hadm_id is not null and valuenum > 0"), stays, "hadm_id", ["icustay_id", "_intime"])
+    lab = lab.withColumn("hr", relative_hour("charttime", "_intime"))
+    return pivot_events(lab, ["icustay_id", "hr"], specs.LABS).select("icustay_id", *LAB_COLUMNS[1:])
 
 
 def urine_rows(outputevents: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "latest_fio2": ("gas_samples",),
     "arterial_score": ("gas_samples", "latest_spo2", "latest_fio2"),
     "arterial_gas": ("arterial_score",),
+    "labs_by_stay": ("cohort",),
+    "gas_by_stay": ("cohort", "arterial_score"),
     "panel": ("grid", "vitals", "gcs", "urine", "labs", "arterial_gas"),
     "features": ("panel", "cohort"),
     "sequence_input": ("panel", "cohort"),

@@ -2,8 +2,8 @@
 
 Each property returns a DataFrame built once per pipeline object, so every
 consumer of a stage shares it. The cohort and the panel are each read by many
-later stages, so by default they are materialized once (a reliable checkpoint
-in the shared checkpoint folder); everything else stays lazy.
+later stages, so by default they are materialized once (as Parquet in the
+shared checkpoint folder); everything else stays lazy.
 ``ClinicalPipeline.from_parquet`` reads the raw extracts from a folder;
 :mod:`vigil.plans.refresh` writes every stage as a table.
 """
@@ -76,16 +76,25 @@ class ClinicalPipeline:
 
     @cached_property
     def gas_samples(self) -> DataFrame:
-        return gas_plan.gas_candidates(self.blood_gas, self.cohort)
+        # stored once, as both look-backs into the chart read it
+        return self._shared(gas_plan.gas_candidates(self.blood_gas, self.cohort))
 
     @cached_property
     def scored_gas(self) -> DataFrame:
-        return gas_plan.scored_samples(self.blood_gas, self.cohort, self.sources.chartevents)
+        return gas_plan.scored_samples(self.gas_samples, self.sources.chartevents)
 
     @cached_property
     def arterial_gas(self) -> DataFrame:
         return self._stage("arterial_gas", lambda: gas_plan.arterial_blood_gas(self.scored_gas))
 
+    @cached_property
+    def labs_by_stay(self) -> DataFrame:
+        return hourly_plan.hourly_labs_by_stay(self.sources.labevents, self.cohort)
+
+    @cached_property
+    def gas_by_stay(self) -> DataFrame:
+        return gas_plan.arterial_gas_by_stay(self.scored_gas, self.cohort)
+
     @cached_property
     def panel(self) -> DataFrame:
         return self._stage("panel", lambda: self._shared(panel_plan.hourly_panel(

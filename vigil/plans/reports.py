@@ -172,3 +172,35 @@ FROM (SELECT CAST(unnest([0, 1, 2]) AS INTEGER) AS death_class) c
 LEFT JOIN (SELECT death_class, count(*) AS stays FROM death_time_labels GROUP BY death_class) n
   ON n.death_class = c.death_class""",
 }
+
+
+EXCLUSIONS = ("exclusion_adult", "exclusion_valid_data", "exclusion_short_stay_1hr", "exclusion_organ_donor")
+
+
+def cohort_exclusion_report(cohort: DataFrame) -> DataFrame:
+    """For every set of the flags that exclude a stay: stays with exactly these and with at least these flags.
+
+    A row with a single flag tells what that flag removes alone and in total.
+    """
+    flags = sum(F.coalesce(F.col(c), F.lit(0)) * 2**i for i, c in enumerate(EXCLUSIONS)).cast("int")
+    sets = range(1, 2 ** len(EXCLUSIONS))
+    counts = cohort.select(flags.alias("f")).agg(*[F.struct(
+        *[F.lit(m >> i & 1).alias(c) for i, c in enumerate(EXCLUSIONS)],
+        F.count(F.when(F.col("f") == m, 1)).alias("stays_exact"),
+        F.count(F.when(F.col("f").bitwiseAND(m) == m, 1)).alias("stays_all")).alias(f"s{m}") for m in sets])
+    return counts.select(F.explode(F.array(*counts.columns)).alias("s")).select("s.*")
+
+
+REPORT_SQL["cohort_exclusion_report"] = """
+WITH flag AS (SELECT unnest([0, 1]) AS on_), sets AS (
+    SELECT a.on_ AS a, v.on_ AS v, h.on_ AS h, d.on_ AS d FROM flag a, flag v, flag h, flag d
+    WHERE a.on_ + v.on_ + h.on_ + d.on_ > 0
+)
+SELECT s.a AS exclusion_adult, s.v AS exclusion_valid_data, s.h AS exclusion_short_stay_1hr, s.d AS exclusion_organ_donor,
+       count(*) FILTER (exclusion_adult = s.a AND exclusion_valid_data = s.v AND exclusion_short_stay_1hr = s.h
+                        AND exclusion_organ_donor = s.d) AS stays_exact,
+       count(*) FILTER (exclusion_adult >= s.a AND exclusion_valid_data >= s.v AND exclusion_short_stay_1hr >= s.h
+                        AND exclusion_organ_donor >= s.d) AS stays_all
+FROM sets s LEFT JOIN cohort ON true
+GROUP BY ALL
+"""
