@@ -81,26 +81,20 @@ def exact_medians(rows: DataFrame, cols: Sequence[str], accuracy: int = 10_000)
     ``accuracy``. Only the values inside the bracket are then counted one by one, so no task holds all
     distinct values of a column.
     """
-    at = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
-    values = {f"c{i}": F.col(c).cast("double") for i, c in enumerate(cols)}
-    found = rows.agg(*[e for k, v in values.items() for e in (
-        F.count(v).alias(f"{k}_n"), F.percentile_approx(v, at, accuracy).alias(f"{k}_q"))]).first()
-    held = {k: found[f"{k}_q"] for k in values if found[f"{k}_n"]}
-    if not held:
-        return {c: (0, None) for c in cols}
-    below = rows.agg(*[F.count(F.when(values[k] < lo, 1)).alias(k) for k, (lo, _) in held.items()]).first()
-    inside = F.array(*[F.struct(F.lit(k).alias("k"), F.when(values[k].between(lo, hi), values[k]).alias("value"))
-                       for k, (lo, hi) in held.items()])
-    counts = rows.select(F.explode(inside).alias("p")).select("p.*").where("value is not null").groupBy("k", "value").count()
-    places = F.create_map(*[F.lit(x) for k in held for x in (k, below[k])])
-    sizes = F.create_map(*[F.lit(x) for k in held for x in (k, found[f"{k}_n"])])
-    up_to = F.sum("count").over(Window.partitionBy("k").orderBy("value")) + places[F.col("k")]
-    ranked = counts.withColumn("last", up_to).withColumn("n", sizes[F.col("k")])
+    cells = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)])
+    long = rows.select(F.explode(cells).alias("p")).select("p.*").where("value is not null")
+    around = F.percentile_approx("value", [0.5 - 2 / accuracy, 0.5 + 2 / accuracy], accuracy)
+    brackets = long.groupBy("k").agg(F.count("value").alias("n"), around.alias("q"))  # a row per column
+    # all values below the bracket are counted together, under NULL
+    counts = long.join(F.broadcast(brackets), "k").where("value <= q[1]").groupBy(
+        "k", "n", F.expr("CASE WHEN value >= q[0] THEN value END").alias("value")).count()
+    up_to = F.sum("count").over(Window.partitionBy("k").orderBy(F.asc_nulls_first("value")))
     # the middle places are (n + 1) div 2 and n div 2 + 1, counted from 1
-    middle = ranked.where("last >= (n + 1) div 2 and last - count < n div 2 + 1").groupBy("k").agg(
-        (0.5 * F.min("value") + 0.5 * F.max("value")).alias("median")).collect()
-    medians = {r.k: r.median for r in middle}
-    return {c: (found[f"{k}_n"], medians.get(k)) for k, c in zip(values, cols)}
+    middle = counts.withColumn("last", up_to).where(
+        "value is not null and last >= (n + 1) div 2 and last - count < n div 2 + 1").groupBy("k", "n").agg(
+        (0.5 * F.min("value") + 0.5 * F.max("value")).alias("median"))
+    found = {r.k: (r.n, r.median) for r in middle.collect()}
+    return {c: found.get(i, (0, None)) for i, c in enumerate(cols)}
 
 
 def column_medians(train: DataFrame, cols: Sequence[str], approx: bool = False,
