@@ -128,12 +128,6 @@ def null_implausible(events: DataFrame, rules: Sequence[ItemRule], value_col: st
     return events.withColumn(out_col or value_col, expr.otherwise(value))
 
 
-def convert_units(events: DataFrame, rules: Sequence[ItemRule], value_col: str = "valuenum",
-                  item_col: str = "itemid", out_col: str | None = None) -> DataFrame:
-    """Apply each rule's unit conversion to its items' valid values; invalid values become NULL."""
-    return null_implausible(events, rules, value_col, item_col, out_col)
-
-
 def recode_sentinels(events: DataFrame, rules: Sequence[tuple[int, str, float]],
                      item_col: str = "itemid", text_col: str = "value", value_col: str = "valuenum",
                      out_col: str | None = None) -> DataFrame:
@@ -170,14 +164,6 @@ def exclusion_flags(df: DataFrame, rules: Mapping[str, Column], combined: str |
     return out
 
 
-def coalesce_sources(df: DataFrame, priority: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add each output column as the first non-NULL of its ordered source columns."""
-    out = df
-    for name, cols in priority.items():
-        out = out.withColumn(name, F.coalesce(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0]))
-    return out
-
-
 def valid_outcomes(df: DataFrame, flag_col: str = "hospital_expire_flag",
                    time_col: str = "hosp_deathtime_hours") -> DataFrame:
     """Keep deaths with a non-negative time to death (NULL times drop)."""

@@ -133,16 +133,3 @@ def ordered(df: DataFrame, keys: Sequence[Column | str], limit: int | None = Non
     """Multi-key sort, with an optional head."""
     out = df.orderBy(*keys)
     return out.limit(limit) if limit else out
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols``."""
-    return df.select(*cols).distinct()
-
-
-def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Union by column name, then distinct."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out.distinct()

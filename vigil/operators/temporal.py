@@ -185,8 +185,3 @@ def attach_cohort(events: DataFrame, cohort: DataFrame, key: str, cohort_cols: S
     parts = cohort.select(key, *cohort_cols, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part"))
     dealt = events.withColumn("_part", F.pmod(F.xxhash64(*events.columns), F.lit(spread)).cast("int"))
     return dealt.join(parts, [key, "_part"]).drop("_part")
-
-
-def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Keep rows whose key appears in ``ids`` (a left-semi join; ``ids`` may repeat)."""
-    return df.join(ids.select(*_as_list(key)), on=_as_list(key), how="left_semi")
