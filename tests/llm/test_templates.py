@@ -3,7 +3,7 @@ import random
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
-from vigil.llm.templates import _generalised, documents_without_boilerplate, drop_recurring_lines
+from vigil.llm.templates import documents_without_boilerplate, drop_recurring_lines
 
 
 def test_templates_stay_in_their_first_document_only(spark, documents):
@@ -28,7 +28,7 @@ def test_templates_stay_in_their_first_document_only(spark, documents):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
-def test_a_leaf_holds_several_templates_of_real_lines(spark, documents):
+def test_a_leaf_holds_several_templates_of_real_lines(documents):
     # made-up lines of ten words that start alike; those of one letter differ in a single word
     alike = [f"Please see our {' '.join(c + w for w in ('one', 'two', 'six', 'ten', 'red', 'sky'))} {end}"
              for c in "abcdef" for end in ("north", "south", "west")]
@@ -36,8 +36,48 @@ def test_a_leaf_holds_several_templates_of_real_lines(spark, documents):
     apart = [f"Was {c} that {c}{w}" for c in "ghijklmn" for w in ("are for", "ing nor")]
     got = {r.doc_id: r.n_dropped for r in drop_recurring_lines(documents(list(enumerate(alike + apart))).coalesce(1)).collect()}
     assert got == {i: int(i < len(alike) and i % 3 > 0) for i in range(len(alike + apart))}
-    lines = spark.createDataFrame([(1, i, [7, 7, 7, 7, 7, 7, 7, 7, 7, i]) for i in range(40)], "leaf long, line long, tokens array<int>")
-    assert {(r.line, r.template) for r in _generalised(lines, 0.8, block=10).collect()} == {(i, 0) for i in range(1, 40)}
+
+
+@pytest.mark.parametrize("docs_from", [2, 4])
+def test_templates_equal_those_of_a_comparison_of_all_lines(documents, docs_from):
+    rng = random.Random(5)
+    lines = [[["see", "our", "new"] + [rng.choice("ab") for _ in range(rng.choice([1, 2, 4, 7, 9]))]
+              for _ in range(rng.randint(0, 3))] for _ in range(60)]  # made-up
+
+    def recurs(line, at):
+        width = len(line) // 5
+        fields = [slice(lo, lo + width) for lo in range(3, len(line), width or 99)
+                  if width and len(line) - len(line[lo : lo + width]) >= 4]
+        for field in [slice(0, 0), *fields]:
+            rest = line[: field.start] + line[field.stop :]
+            holders = [i for i, doc in enumerate(lines) if any(
+                len(other) == len(line) and other[: field.start] + other[field.stop :] == rest for other in doc)]
+            if len(holders) >= docs_from and holders[0] < at:
+                return True
+        return False
+
+    texts = ["\n".join(map(" ".join, doc)) for doc in lines]
+    got = {r.doc_id: r.n_dropped for r in drop_recurring_lines(
+        documents(list(enumerate(texts))).coalesce(1), docs_from=docs_from).collect()}
+    assert got == {i: sum(recurs(line, i) for line in doc) for i, doc in enumerate(lines)}
+    assert 0 < sum(got.values()) < sum(map(len, lines))
+
+
+def test_a_crowded_leaf_keeps_unlike_lines(documents):
+    rng = random.Random(9)
+    # made-up lines that share their first three words, and one more that only its last word tells from line 0
+    texts = ["Please see our " + " ".join(f"{rng.choice('abcdefgh')}{rng.choice('ijklmnop') * rng.randint(1, 9)}x" for _ in range(9))
+             for _ in range(40_000)]
+    texts.append(texts[0].rsplit(" ", 1)[0] + " other")
+    got = drop_recurring_lines(documents(list(enumerate(texts))).coalesce(1)).where("n_dropped > 0").collect()
+    assert [r.doc_id for r in got] == [40_000]
+
+
+def test_very_long_lines_and_texts(documents):
+    line = " ".join(f"w{'abcdefghij'[i % 10]}{'klmnopq'[i % 7] * (i % 13)}" for i in range(300_000))  # made-up
+    texts = [line, line + " more", line, "\n".join(["one two three four five"] * 20_000)]
+    got = {r.doc_id: r.n_dropped for r in drop_recurring_lines(documents(list(enumerate(texts))).coalesce(1)).collect()}
+    assert got == {0: 0, 1: 0, 2: 1, 3: 0}
 
 
 def test_short_lines_go_once_many_documents_hold_them(spark, documents):

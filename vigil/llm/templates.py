@@ -1,20 +1,19 @@
 """Lines that recur across documents, found as templates in the way log lines are grouped.
 
 A line goes down a tree of fixed depth: by its number of tokens, then by its leading tokens. Tokens with
-digits and addresses are variable fields and count as equal from the start. Lines that end in one leaf
-and agree with each other in most places are one template, whose other places are variable too. A template
-found in several documents is boilerplate: it stays in the first of them and goes from the rest. Equal
-lines are counted per key and compared once, and crowded leaves in parts, so neither gathers in one task.
+digits and addresses are variable fields and count as equal from the start. Below a leaf, the other places
+are cut into fields, and a template is a line with one field left open, or with none. Lines of one template
+therefore agree in most places, and a hash finds them: no line is compared with another, so a leaf may hold
+any number of lines. A template found in several documents is boilerplate: it stays in the first of them and
+goes from the rest.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +24,14 @@ from vigil.session import cut_lineage
 #: A token with a digit or an at sign: a number, date, code or address.
 VARIABLE = re.compile(rb"[0-9@]")
 ANY = 0
+#: Tokens parsed before their templates are handed on; a longer document is still parsed whole.
+BATCH_TOKENS = 200_000
 
 
 class Codes(dict):
     """64-bit hash of each token, ``ANY`` for variable ones, worked out once; emptied at ``limit``."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 50_000):
         self.limit = limit
 
     def __missing__(self, token: bytes) -> int:
@@ -40,108 +41,104 @@ class Codes(dict):
         return code
 
 
-def _tree_paths(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """One row per line: document ``at``, line ``pos``, ``leaf``, hash ``line`` and token hashes.
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit numbers, so that sums of them serve as hashes."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
-    Lines too short for a template have a leaf of their own and no tokens; ``met`` is 1 where a document
-    holds such a line for the first time, else 0, and null for other lines.
+
+def line_templates(tokens: np.ndarray, sizes: np.ndarray, depth: int, alike: float,
+                   least_fixed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Templates of lines given as token hashes end to end and a number of tokens each.
+
+    Returns the line's index and the 64-bit template, first those without an open field. Fields are as
+    wide as leaves a share ``alike`` of the line's places, and start after the ``depth`` leading tokens.
+    A field stays closed where fewer than ``least_fixed`` fixed tokens would be left.
+    """
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(tokens)) - np.repeat(starts, sizes)
+    # running sums over all lines: the difference of two is the hash of the places between them
+    placed = _mixed(tokens ^ _mixed(place.astype(np.uint64) + np.uint64(1)))
+    hashes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(placed, dtype=np.uint64)])
+    fixed = np.concatenate([[0], np.cumsum(tokens != ANY)])
+    whole = hashes[starts + sizes] - hashes[starts] + _mixed(sizes.astype(np.uint64))
+    width = np.floor((1 - alike) * sizes + 1e-9).astype(np.int64)
+    fields = np.where(width > 0, -(-np.maximum(sizes - depth, 0) // np.maximum(width, 1)), 0)
+    line = np.repeat(np.arange(len(sizes)), fields)
+    field = np.arange(len(line)) - np.repeat(np.cumsum(fields) - fields, fields)
+    lo = starts[line] + depth + field * width[line]
+    hi = np.minimum(lo + width[line], starts[line] + sizes[line])
+    left = fixed[(starts + sizes)[line]] - fixed[starts[line]] - fixed[hi] + fixed[lo]
+    opened = _mixed(whole[line] - (hashes[hi] - hashes[lo]) + _mixed(field.astype(np.uint64) + np.uint64(1 << 32)))
+    told = left >= least_fixed
+    return np.concatenate([np.arange(len(sizes)), line[told]]), np.concatenate([whole, opened[told]])
+
+
+def _templates(docs: DataFrame, depth: int, least_tokens: int, alike: float) -> DataFrame:
+    """One row per line and template: document ``at``, line ``pos`` and ``template``.
+
+    Lines too short for a template stand for themselves, with ``short`` set. ``new`` marks the first row of
+    a template in its document.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes()
+        lines, tokens, shorts = [], [], []
+
+        def rows() -> pa.RecordBatch:
+            at, pos, sizes = np.array(lines, dtype=np.int64).reshape(-1, 3).T
+            of, template = line_templates(np.array(tokens, dtype=np.uint64), sizes, depth, alike, least_tokens)
+            own = np.array([s[:2] for s in shorts], dtype=np.int64).reshape(-1, 2).T
+            at, pos = np.concatenate([at[of], own[0]]), np.concatenate([pos[of], own[1]])
+            short = np.arange(len(at)) >= len(of)
+            template = np.concatenate([template, np.array([s[2] for s in shorts], dtype=np.uint64)])
+            new = np.zeros(len(at), dtype=bool)
+            new[np.unique(template + _mixed(at.astype(np.uint64)), return_index=True)[1]] = True
+            lines.clear(), tokens.clear(), shorts.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(at), pa.array(pos.astype(np.int32)), pa.array(template.view(np.int64)), pa.array(short), pa.array(new)],
+                names=["at", "pos", "template", "short", "new"])
+
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                ats, texts = (c.to_pylist() for c in batch.slice(lo, 256).columns)
-                rows, lines = [], []
-                for at, text in zip(ats, texts):
-                    short = set()
-                    for pos, raw in enumerate((text or b"").split(b"\n")):
-                        words = raw.split()  # on bytes: ASCII white space only
-                        found = [codes[t] for t in words]
-                        if len(found) >= least_tokens and len(found) - found.count(ANY) >= 2:
-                            line = array("Q", found).tobytes()
-                            rows.append((at, pos, len(found), xxhash.xxh64_intdigest(line[: 8 * depth], len(found)),
-                                         xxhash.xxh64_intdigest(line), None))
-                            lines.append(line)
-                        elif words:
-                            whole = xxhash.xxh64_intdigest(b" ".join(words))
-                            rows.append((at, pos, 0, whole, whole, int(whole not in short)))
-                            short.add(whole)
-                if rows:
-                    at, pos, size, leaf, whole, met = zip(*rows)
-                    tokens = np.frombuffer(b"".join(lines), dtype=np.uint64).astype(np.uint32).view(np.int32)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(at, pa.int64()), pa.array(pos, pa.int32()),
-                        *[pa.array(np.array(h, dtype=np.uint64).view(np.int64)) for h in (leaf, whole)],
-                        pa.ListArray.from_arrays(np.cumsum([0, *size], dtype=np.int32), pa.array(tokens)),
-                        pa.array(met, pa.int32())], names=["at", "pos", "leaf", "line", "tokens", "met"])
+            for at, text in zip(*batch.columns):
+                at = at.as_py()
+                for pos, raw in enumerate((text.as_py() or b"").split(b"\n")):
+                    words = raw.split()  # on bytes: ASCII white space only
+                    found = [codes[t] for t in words]
+                    if len(found) >= least_tokens and len(found) - found.count(ANY) >= 2:
+                        lines.append((at, pos, len(found)))
+                        tokens.extend(found)
+                    elif words:
+                        shorts.append((at, pos, xxhash.xxh64_intdigest(b" ".join(words), 1)))
+                if len(tokens) + len(shorts) >= BATCH_TOKENS:
+                    yield rows()
+        if lines or shorts:
+            yield rows()
 
     return docs.select("at", F.col("text").cast("binary").alias("text")).mapInArrow(
-        parse, "at long, pos int, leaf long, line long, tokens array<int>, met int")
-
-
-def _linked(kinds: DataFrame, alike: float, *keys: str) -> DataFrame:
-    """Adds ``template`` to distinct lines: those linked by agreeing in a share ``alike`` of the places share one."""
-    @F.pandas_udf("array<long>")
-    def link(lines: pd.Series, tokens: pd.Series) -> pd.Series:
-        out = []
-        for names, rows in zip(lines, tokens):
-            words, found, left = np.stack(rows), np.array(names), np.arange(len(names))
-            while len(left):
-                waiting, left = [left[0]], left[1:]
-                name = names[waiting[0]]
-                while waiting and len(left):
-                    near = (words[left] == words[waiting.pop()]).sum(axis=1) >= alike * words.shape[1]
-                    found[left[near]] = name
-                    waiting.extend(left[near])
-                    left = left[~near]
-            out.append(found)
-        return pd.Series(out, index=lines.index, dtype=object)
-
-    leaves = kinds.groupBy("leaf", F.size("tokens"), *keys).agg(
-        F.array_sort(F.collect_list(F.struct("line", "tokens"))).alias("of"))
-    linked = leaves.withColumn("to", link("of.line", "of.tokens"))
-    return linked.select("leaf", *keys, F.explode(F.arrays_zip("of", "to")).alias("k")).select(
-        "leaf", *keys, "k.of.line", "k.of.tokens", F.col("k.to").alias("template"))
-
-
-def _generalised(lines: DataFrame, alike: float, block: int = 5_000) -> DataFrame:
-    """``template`` of each line that shares one with other lines of its leaf: ``leaf``, ``line``, ``template``.
-
-    Crowded leaves are cut into parts of about ``block`` distinct lines. Then the first lines of the parts'
-    templates are linked in turn.
-    """
-    # shorter lines that differ in one place already agree in too few
-    kinds = lines.where(F.size("tokens") - 1 >= alike * F.size("tokens")).groupBy("leaf", "line").agg(
-        F.first("tokens").alias("tokens"))
-    kinds = cut_lineage(kinds)
-    crowded = kinds.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    kinds = kinds.join(crowded.drop("n"), "leaf").withColumn("part", F.pmod("line", "parts"))
-    within = cut_lineage(_linked(kinds, alike, "parts", "part"))
-    across = _linked(within.where("parts > 1 AND line = template"), alike).select(
-        F.col("leaf").alias("in"), F.col("line").alias("was"), F.col("template").alias("now"))
-    return within.join(across, (F.col("leaf") == F.col("in")) & (F.col("template") == F.col("was")), "left").select(
-        "leaf", "line", F.coalesce("now", "template").alias("template")).where("line <> template")
+        parse, "at long, pos int, template long, short boolean, new boolean")
 
 
 def recurring_lines(docs: DataFrame, depth: int = 3, least_tokens: int = 4, alike: float = 0.8,
-                    short_from: int = 20) -> DataFrame:
+                    docs_from: int = 2, short_from: int = 20, parts: int = 8) -> DataFrame:
     """Lines to drop: ``at`` of the document and ``positions`` of its lines, from 0.
 
-    ``docs`` has a unique ``at`` and ``text``. Lines of fewer than ``least_tokens`` tokens or two fixed
-    ones are never templates; they recur if ``short_from`` documents or more hold the very same words, so
-    that chance repeats of a word or two stay. Lines of a leaf that agree in a share ``alike`` of the places
-    are one template, and so are all that such pairs link; a leaf may hold many.
+    ``docs`` has a unique ``at`` and ``text``. A line recurs if ``docs_from`` documents or more hold one of
+    its templates and an earlier one is among them. Lines of a template have the same number of tokens and
+    the same ``depth`` leading ones, and agree outside one field that leaves a share ``alike`` of the places.
+    Lines of fewer than ``least_tokens`` tokens or two fixed ones are never templates; they recur if
+    ``short_from`` documents or more hold the very same words, so that chance repeats of a word or two stay.
+    The lines of a very common template are dealt to ``parts`` tasks.
     """
-    lines = cut_lineage(_tree_paths(docs, depth, least_tokens))
-    general = _generalised(lines.where("met IS NULL"), alike).select(F.col("leaf").alias("of"), F.col("line").alias("as"), F.col("template").alias("shared"))
-    known = cut_lineage(lines.select("at", "pos", "leaf", "line", "met").join(
-        general, (F.col("leaf") == F.col("of")) & (F.col("line") == F.col("as")), "left")
-        .select("at", "pos", "leaf", F.coalesce("shared", "line").alias("template"), "met"))
-    spread = known.groupBy("leaf", "template").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("met").alias("holders")).where(
-        (F.col("first") < F.col("last")) & (F.coalesce("holders", F.lit(short_from)) >= short_from))
-    return (known.join(spread, ["leaf", "template"]).where(F.col("at") > F.col("first"))
-            .groupBy("at").agg(F.collect_list("pos").alias("positions")))  # no more than the document's own lines
+    lines = cut_lineage(_templates(docs, depth, least_tokens, alike))
+    needed = F.when(F.col("short"), short_from).otherwise(docs_from)
+    spread = cut_lineage(lines.where("new").groupBy("template", "short").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("holders"))
+        .where((F.col("holders") >= needed) & (F.col("holders") > 1)).select("template", "first"))
+    dealt = spread.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return (lines.select("at", "pos", "template", F.pmod("at", F.lit(parts)).cast("int").alias("part"))
+            .join(dealt, ["template", "part"]).where(F.col("at") > F.col("first"))
+            .groupBy("at").agg(F.collect_set("pos").alias("positions")))  # no more than the document's own lines
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", **options) -> DataFrame:
@@ -154,7 +151,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", **options) -> Data
     # stored, as another reading of the table may number its rows differently
     rows = cut_lineage(docs.select(F.struct(*own).alias("row"), F.monotonically_increasing_id().alias("at")))
     body = F.col(f"row.`{text}`")
-    drops = recurring_lines(rows.select("at", body.alias("text")), **options).withColumnRenamed("at", "of")
+    # stored, so that Spark knows its size and need not shuffle the texts for few changed documents
+    drops = cut_lineage(recurring_lines(rows.select("at", body.alias("text")), **options).withColumnRenamed("at", "of"))
     left = F.filter(F.split(body, "\n"), lambda _, i: ~F.array_contains("positions", i))
     changed = F.when(F.col("positions").isNull(), body).otherwise(F.array_join(left, "\n"))
     return rows.join(drops, F.col("at") == F.col("of"), "left").select(
