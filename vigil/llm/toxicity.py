@@ -24,6 +24,7 @@ from vigil.session import cut_lineage
 SENTENCE = re.compile(r"[^.!?\n]+")
 TRIM = ".,;:!?\"'()[]{}<>|*#$%&/\\-_"
 OFFENDING = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
+JUDGED = "toxicity double, offending array<struct<start:int,end:int,score:double>>"
 
 
 def _terms(chunk: str) -> tuple[int, ...]:
@@ -38,7 +39,7 @@ def _terms(chunk: str) -> tuple[int, ...]:
 class Evidence(dict):
     """What a model knows of each white-space separated chunk, worked out once; emptied at ``limit``."""
 
-    def __init__(self, value, limit: int = 500_000):
+    def __init__(self, value, limit: int = 50_000):
         self.value, self.limit = value, limit
 
     def __missing__(self, chunk: str):
@@ -143,7 +144,8 @@ def score_documents(docs: DataFrame, model: dict[int, float], text: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few thousand weights
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(JUDGED)
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = shared.value
         bias, leak = weights[-1], weights[-2]
         evidence = Evidence(lambda terms: tuple((t, weights[t]) for t in terms if t in weights))
@@ -164,17 +166,15 @@ def score_documents(docs: DataFrame, model: dict[int, float], text: str = "text"
                         found.append({"start": m.start(), "end": m.end(), "score": float(p)})
             return float(-np.expm1(log_harmless - sum(seen.values()))), found
 
-        for batch in batches:
-            judged = [judge(t or "") for t in batch.column(names.index(text)).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([s for s, _ in judged], pa.float64()), pa.array([f for _, f in judged], OFFENDING)],
-                names=[*batch.schema.names, "toxicity", "offending"])
+        for batch in texts:
+            judged = [judge(t.as_py() or "") for t in batch]
+            yield pa.StructArray.from_arrays([pa.array([s for s, _ in judged], pa.float64()),
+                                              pa.array([f for _, f in judged], OFFENDING)], names=["toxicity", "offending"])
 
     rows = docs.drop("toxicity", "offending")
-    names = rows.columns
-    schema = rows.withColumn("toxicity", F.lit(None).cast("double")).withColumn(
-        "offending", F.lit(None).cast("array<struct<start:int,end:int,score:double>>")).schema
-    return rows.mapInArrow(score, schema)
+    judged = score.asNondeterministic()(F.col(f"`{text}`"))  # a filter on the score must not work it out again
+    return rows.withColumn("toxicity", judged).select(
+        *[F.col(f"`{c}`") for c in rows.columns], "toxicity.toxicity", "toxicity.offending")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
