@@ -132,7 +132,8 @@ def recurring_lines(docs: DataFrame, depth: int = 3, least_tokens: int = 4, alik
     """
     lines = cut_lineage(_templates(docs, depth, least_tokens, alike))
     needed = F.when(F.col("short"), short_from).otherwise(docs_from)
-    spread = (lines.where("new").groupBy("template", "short").agg(
+    # steps are stored, so that the disk holds the shuffles of one at a time
+    spread = cut_lineage(lines.where("new").groupBy("template", "short").agg(
         F.min("at").alias("first"), F.count(F.lit(1)).alias("holders"))
         .where((F.col("holders") >= needed) & (F.col("holders") > 1)).select("template", "first"))
     # it grows with the corpus, so it is never broadcast
@@ -152,7 +153,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", **options) -> Data
     # stored, as another reading of the table may number its rows differently
     rows = cut_lineage(docs.select(F.struct(*own).alias("row"), F.monotonically_increasing_id().alias("at")))
     body = F.col(f"row.`{text}`")
-    drops = recurring_lines(rows.select("at", body.alias("text")), **options).withColumnRenamed("at", "of").hint("merge")
+    drops = cut_lineage(recurring_lines(rows.select("at", body.alias("text")), **options).withColumnRenamed("at", "of")).hint("merge")
     left = F.filter(F.split(body, "\n"), lambda _, i: ~F.array_contains("positions", i))
     changed = F.when(F.col("positions").isNull(), body).otherwise(F.array_join(left, "\n"))
     return rows.join(drops, F.col("at") == F.col("of"), "left").select(
