@@ -87,5 +87,5 @@ def cut_lineage(df):
 
     spark = df.sparkSession
     path = scratch_path(spark, "stages", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # texts take less of the shared disk
     return spark.read.schema(df.schema).parquet(path)
