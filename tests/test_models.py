@@ -187,6 +187,19 @@ def test_smaller_forests_are_the_first_trees_of_a_grown_one(spark):
     assert all(0 <= r.score <= 1 for r in parts)
 
 
+def test_forests_grow_on_stored_rows_that_every_executor_can_read(spark, monkeypatch):
+    import dataclasses
+
+    from vigil.models import forest
+
+    read, grow = [], forest._grow
+    monkeypatch.setattr(forest, "_grow", lambda f, setting, rows: read.append(rows.inputFiles()) or grow(f, setting, rows))
+    rows = spark.createDataFrame([(i, float(i % 7), "A", i % 2) for i in range(40)], "icustay_id long, x double, g string, y int")
+    spec = dataclasses.replace(forest.MORTALITY, grid={"numTrees": [3], "maxDepth": [2]}, folds=2)
+    forest.tune_forest(rows, ["x"], ["g"], "y", spec)
+    assert len(read) == 2 and all(read)
+
+
 def test_search_with_few_training_rows(spark):
     import dataclasses
 
