@@ -200,6 +200,13 @@ def test_forests_grow_on_stored_rows_that_every_executor_can_read(spark, monkeyp
     assert len(read) == 2 and all(read)
 
 
+def test_forests_keep_the_node_of_every_row(spark):
+    from vigil.models import forest
+
+    for spec in (forest.MORTALITY, forest.DEATH_TIME, forest.DEATH_HOURS):
+        assert forest._forest(spec).getCacheNodeIds()
+
+
 def test_search_with_few_training_rows(spark):
     import dataclasses
 
