@@ -200,6 +200,43 @@ def test_forests_grow_on_stored_rows_that_every_executor_can_read(spark, monkeyp
     assert len(read) == 2 and all(read)
 
 
+def test_one_forest_a_fold_answers_for_every_size_and_depth(spark, monkeypatch):
+    import dataclasses
+
+    from vigil.models import forest
+
+    grown, grow = [], forest._grow
+    monkeypatch.setattr(forest, "_grow", lambda f, setting, rows: grown.append(setting) or grow(f, setting, rows))
+    rows = spark.createDataFrame([(i, float(i % 7), float(i % 5), i * i % 11 % 2) for i in range(60)],
+                                 "icustay_id long, x double, z double, y int")
+    spec = dataclasses.replace(forest.MORTALITY, grid={"numTrees": [2, 3], "maxDepth": [4, 1, 2]}, folds=2)
+    assert len(forest.tune_forest(rows, ["x", "z"], [], "y", spec).mean_scores) == 6
+    assert grown == [{"numTrees": 3, "maxDepth": 4}] * 2
+
+
+def test_a_cut_forest_scores_like_one_grown_with_that_limit(spark):
+    import random
+
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import Vectors
+
+    from vigil.models import forest
+
+    rnd = random.Random(3)
+    rows = [(i % 3, Vectors.dense([rnd.gauss(i % 3, 2), rnd.gauss(0, 1), rnd.randrange(4)])) for i in range(300)]
+    for spec in (forest.MORTALITY, forest.DEATH_TIME, forest.DEATH_HOURS):
+        df = spark.createDataFrame([(min(y, spec.num_classes - 1) if spec.kind != "regression" else y, x) for y, x in rows],
+                                   ["y", "features"])
+        df = forest.labelled(df.coalesce(1), "y", spec)
+        deep = forest._grow(forest._forest(spec), {"numTrees": 9, "maxDepth": 12}, df)
+        cut = forest._held_out(deep, [4, 9], df, spec, [12, 2, 5]).filter("trees = 9").collect()
+        for depth in (2, 5, 12):
+            own = forest._forest(spec).copy().setNumTrees(9).setMaxDepth(depth).fit(df).transform(df)
+            score = vector_to_array("probability")[1] if spec.kind == "binary" else F.col("prediction")
+            want = [r[0] for r in own.select(score).collect()]
+            np.testing.assert_allclose([r.score for r in cut if r.depth == depth], want, atol=1e-12)
+
+
 def test_forests_keep_the_node_of_every_row(spark):
     from vigil.models import forest
 
