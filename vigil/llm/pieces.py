@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import struct
+import sys
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,6 +99,70 @@ class PieceModel:
         return out
 
 
+class Rebuilt:
+    """The rebuilt tokenizer, which encodes and decodes a word once where words do not touch each other.
+
+    That is so if no piece continues into the next word and texts are taken as they are. Texts in which
+    more than one space or a mark of white space stands between words are encoded whole. The store of
+    words is emptied at ``limit`` entries.
+    """
+
+    def __init__(self, model: PieceModel, limit: int = 800_000):
+        self.tokenizer, self.limit = model.tokenizer(), limit
+        self.apart = bool(self.tokenizer.pre_tokenizer and model.dummy_prefix and not model.charsmap and not model.squeeze)
+        self.opens = np.array([p.startswith(SPACE) for p, _, _ in model.pieces])
+        self.ids: dict[str, bytes] = {}
+        self.changed: dict[str, str] = {}  # what a word becomes that does not decode to itself
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids if t else [] for t, e in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))]
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.ids) + len(words) > self.limit:
+            self.ids, self.changed = {}, {}
+        new = [w for w in words if w not in self.ids]
+        for lo in range(0, len(new), 500):
+            self._add(new[lo : lo + 500])
+
+    def _add(self, words: list[str]) -> None:
+        """Encode and decode words in one go, parted where a word opens, or one by one if that does not part them."""
+        whole = self._encode([" ".join(words)])[0]
+        starts = np.flatnonzero(self.opens[whole]).tolist()
+        packed = _packed(whole)
+        found = [packed[4 * i : 4 * j] for i, j in zip(starts, [*starts[1:], len(whole)])]
+        back = self.decode([whole])[0].split(" ")
+        if not len(found) == len(back) == len(words):
+            ids = self._encode(words)
+            found, back = [_packed(i) for i in ids], self.decode(ids)
+        self.ids.update(zip(words, found))
+        self.changed.update((w, d) for w, d in zip(words, back) if w != d)
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+    def both_ways(self, texts: list[str]) -> list[tuple[bytes, str]]:
+        """Ids of every text, and what they decode to."""
+        words = [t.split(" ") if self.apart and SPACE not in t else [""] for t in texts]
+        whole = [i for i, w in enumerate(words) if "" in w]
+        for i in whole:
+            words[i] = []
+        self.learn({w for part in words for w in part})
+        out = [(b"".join([self.ids[w] for w in part]),
+                text if not self.changed or self.changed.keys().isdisjoint(part) else " ".join([self.changed.get(w, w) for w in part]))
+               for text, part in zip(texts, words)]
+        found = self._encode([texts[i] for i in whole])
+        for i, ids, back in zip(whole, found, self.decode(found)):
+            out[i] = _packed(ids), back
+        return out
+
+
+def _packed(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 _LOADED: dict[str, tuple] = {}
 
 
@@ -105,7 +171,8 @@ def _both(path: str) -> tuple:
     if path not in _LOADED:
         import sentencepiece
 
-        _LOADED[path] = PieceModel.read(path).tokenizer(), sentencepiece.SentencePieceProcessor(model_file=path)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
+        _LOADED[path] = Rebuilt(PieceModel.read(path)), sentencepiece.SentencePieceProcessor(model_file=path)
     return _LOADED[path]
 
 
@@ -114,7 +181,7 @@ def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str
 
     ``parity`` says whether the original library gives the same ids; where it does not, ``ids`` holds the
     original's. ``round_trip`` says whether decoding gives back what the original library decodes. A null
-    text counts as empty and has no ids. Texts are encoded in small batches on several threads.
+    text counts as empty and has no ids. The original encodes and decodes every text whole.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rebuilt, original = _both(model)
@@ -122,13 +189,14 @@ def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str
             for lo in range(0, batch.num_rows, 64):
                 part = batch.slice(lo, 64)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                ours = [e.ids if t else [] for t, e in zip(texts, rebuilt.encode_batch_fast(texts, add_special_tokens=False))]
                 theirs = original.encode(texts, num_threads=1)
-                back, known = rebuilt.decode_batch(theirs, skip_special_tokens=False), original.decode(theirs)
+                known, packed = original.decode(theirs), [_packed(t) for t in theirs]
+                ours = rebuilt.both_ways(texts)
+                same = [a == b for (a, _), b in zip(ours, packed)]
+                back = [text if same_ids else rebuilt.decode([ids])[0] for (_, text), same_ids, ids in zip(ours, same, theirs)]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([np.array(t, dtype="<u4").tobytes() for t in theirs], pa.binary()),
-                    pa.array([len(t) for t in theirs], pa.int64()), pa.array([a == b for a, b in zip(ours, theirs)]),
-                    pa.array([a == b for a, b in zip(back, known)])],
+                    part.column(0), pa.array(packed, pa.binary()), pa.array([len(t) for t in theirs], pa.int64()),
+                    pa.array(same), pa.array([a == b for a, b in zip(back, known)])],
                     names=["doc_id", "ids", "n_tokens", "parity", "round_trip"])
 
     return docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")) \
