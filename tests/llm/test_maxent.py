@@ -68,3 +68,33 @@ def test_odd_rows(spark):
     got = {r.at: r for r in maxent.score_texts(docs, counts, model).collect()}
     assert [got[i].n_tokens for i in (1, 2, 3)] == [1, 3, 60_001] and [got[i].n_known for i in (1, 2, 3)] == [1, 1, 1]
     assert maxent.score_texts(docs.limit(0), counts, model).count() == 0
+
+
+def test_repeated_contexts_are_worked_out_once(monkeypatch):
+    np = maxent.np
+    rng = np.random.default_rng(3)
+    width = maxent.WIDTH
+    model = {"class": rng.normal(size=width).astype("f4"), "member": rng.normal(size=(width, width)).astype("f4"),
+             "weights": rng.normal(size=(2, maxent.ROWS, width)).astype("f4")}
+    ids, starts = np.tile(rng.integers(0, width * width, 50), 40), np.arange(40) * 50  # 40 copies of a made-up text
+    expected, logs = np.zeros((2, maxent.ROWS, width)), np.zeros(len(ids))
+    for step, rows, outcome in maxent._steps(ids, starts):
+        table = np.exp(maxent._log_weights(model, step, ids, rows).astype(float))
+        table /= table.sum(axis=1, keepdims=True)
+        logs += np.log(table[np.arange(len(ids)), outcome])
+        for r in rows:
+            np.add.at(expected[step], r, table)
+    worked_out, chances = [], maxent._chances
+    monkeypatch.setattr(maxent, "_chances", lambda odds, step, c: worked_out.append(len(c)) or chances(odds, step, c))
+    odds, total = maxent._odds(model), np.zeros_like(expected)
+    maxent._add_expected(total, odds, [maxent._contexts(ids, starts)])
+    assert np.allclose(total, expected, rtol=1e-4, atol=1e-6)
+    assert np.allclose(maxent._log_scores(model, odds, ids, starts), logs, atol=1e-4)
+    assert worked_out == [50] * 4
+
+
+def test_refinement_expects_as_many_tokens_as_occur(spark):
+    training = spark.createDataFrame([(i, b"a b c") for i in range(40)], "slice long, text binary")  # made-up texts
+    model = maxent.train(training, maxent.word_counts(training), refinements=0)
+    _, expected = maxent._counts(training, model | {"seen": None})
+    assert expected.sum(axis=(1, 2)) == pytest.approx([40 * 4 * maxent.FEATURES] * 2, rel=1e-4)

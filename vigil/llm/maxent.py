@@ -15,9 +15,11 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,11 @@ FREQUENT = WIDTH * WIDTH - BUCKETS
 ROWS = 1 << 15
 FEATURES = 3
 CHUNK = 512
-#: Tokens whose chances are worked out at a time, few enough for the processor's cache.
-BLOCK = 4096
+#: Contexts whose chances are worked out at a time, few enough for the processor's cache.
+BLOCK = 1024
+#: Documents that are split into words at a time, and tokens whose contexts are gathered before they are worked out.
+DOCUMENTS = 512
+WAITING = 500_000
 END = b""
 
 
@@ -44,7 +49,7 @@ def _bucket(word: bytes) -> int:
 class Symbols(dict):
     """Outcome number of each word; frequent words are given, others found by their last letters."""
 
-    def __init__(self, frequent: dict[bytes, int], limit: int = 500_000):
+    def __init__(self, frequent: dict[bytes, int], limit: int = 200_000):
         super().__init__(frequent)
         self.frequent, self.limit = frequent, limit
 
@@ -61,27 +66,35 @@ def _tokens(text: bytes | None) -> list[bytes]:
 
 
 def _contexts(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashed feature rows of each token for the class step; no context reaches across documents."""
+    """The two outcomes before each token and its own class as one number; no context reaches across documents."""
     size = WIDTH * WIDTH
     one, two = np.full(len(symbols), size), np.full(len(symbols), size)
     one[1:], two[2:] = symbols[:-1], symbols[:-2]
     one[starts] = two[starts] = size
     after = starts[starts + 1 < len(symbols)] + 1
     two[after] = size
-    keys = np.stack([one, two + 7919 * size, one * (size + 1) + two + (1 << 40)]).astype(np.uint64)
-    return keys
+    return (one * (size + 1) + two) * WIDTH + symbols // WIDTH
 
 
-def _rows(keys: np.ndarray) -> np.ndarray:
-    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49)).astype(np.int64)  # ROWS is 2 ** 15
+def _rows(contexts: np.ndarray, step: int) -> np.ndarray:
+    """Hashed feature rows of each context; the class step does not look at the class."""
+    size = WIDTH * WIDTH
+    pairs = contexts // WIDTH
+    one = pairs // (size + 1)
+    keys = np.stack([one, pairs - one * (size + 1) + 7919 * size, pairs + (1 << 40)]).view(np.uint64)
+    if step:
+        keys *= np.uint64(WIDTH)
+        keys += (contexts - pairs * WIDTH + (1 << 56)).view(np.uint64)
+    keys *= np.uint64(0x9E3779B97F4A7C15)
+    keys >>= np.uint64(49)  # ROWS is 2 ** 15
+    return keys.view(np.int64)
 
 
 def _steps(symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For the class and the member step: the step, feature rows and outcomes."""
-    keys = _contexts(symbols, starts)
-    group, member = symbols // WIDTH, symbols % WIDTH
-    yield 0, _rows(keys), group
-    yield 1, _rows(keys * np.uint64(WIDTH) + group.astype(np.uint64) + np.uint64(1 << 56)), member
+    contexts = _contexts(symbols, starts)
+    yield 0, _rows(contexts, 0), symbols // WIDTH
+    yield 1, _rows(contexts, 1), symbols % WIDTH
 
 
 def _log_weights(model: dict, step: int, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -93,23 +106,83 @@ def _log_weights(model: dict, step: int, symbols: np.ndarray, rows: np.ndarray)
     return out
 
 
-def _batches(frames: Iterator[pd.DataFrame], symbols: Symbols) -> Iterator[tuple[pd.DataFrame, list, np.ndarray, np.ndarray]]:
-    """Small groups of documents as tokens, outcome numbers and document starts."""
+def _distinct(ordered: np.ndarray, step: int) -> np.ndarray:
+    """Where each context that differs in this step begins in a sorted list of contexts."""
+    return np.flatnonzero(np.diff(ordered if step else ordered // WIDTH, prepend=-1))
+
+
+def _odds(model: dict) -> dict:
+    """The model's weights as factors, so that chances are products; these neither overflow nor vanish."""
+    return {name: np.exp(model[name]) for name in ("class", "member", "weights")}
+
+
+def _chances(odds: dict, step: int, contexts: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Block by block: its place, feature rows, each outcome's chance times a constant, and the sum of these."""
+    weights, ones = odds["weights"][step], np.ones(WIDTH, dtype=np.float32)
+    for lo in range(0, len(contexts), BLOCK):
+        part = slice(lo, lo + BLOCK)
+        rows = _rows(contexts[part], step)
+        table = weights.take(rows[0], axis=0)
+        table *= odds["member"].take(contexts[part] % WIDTH, axis=0) if step else odds["class"]
+        for r in rows[1:]:
+            table *= weights.take(r, axis=0)
+        yield part, rows, table, table @ ones
+
+
+def _add_expected(total: np.ndarray, odds: dict, contexts: list[np.ndarray]) -> None:
+    """Add to ``total`` (step, feature row, outcome) what the model expects after ``contexts``, working out each once.
+
+    Empties the list.
+    """
+    ordered = np.concatenate(contexts)
+    contexts.clear()
+    ordered.sort()
+    half = WIDTH // 2  # complex numbers add up two outcomes at a time
+    places = np.arange(half)
+    for step in (0, 1):
+        table = total[step].view(complex).reshape(-1)
+        first = _distinct(ordered, step)
+        times = np.diff(first, append=len(ordered)).astype(np.float32)
+        for part, rows, chance, whole in _chances(odds, step, ordered[first]):
+            chance *= (times[part] / whole)[:, None]
+            pairs = chance.astype(float).view(complex).ravel()
+            for r in rows:
+                np.add.at(table, (r[:, None] * half + places).ravel(), pairs)
+
+
+def _log_scores(model: dict, odds: dict, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Logarithm of each token's chance; what its outcomes add up to is worked out once for a context."""
+    contexts = _contexts(symbols, starts)
+    order = np.argsort(contexts)
+    ordered = contexts[order]
+    logs = model["class"][symbols // WIDTH].astype(float) + model["member"][symbols // WIDTH, symbols % WIDTH]
+    for step, rows, outcome in _steps(symbols, starts):
+        for r in rows:
+            logs += model["weights"][step][r, outcome]
+        first = _distinct(ordered, step)
+        sums = np.concatenate([np.log(whole) for *_, whole in _chances(odds, step, ordered[first])])
+        logs[order] -= np.repeat(sums, np.diff(first, append=len(ordered)))
+    return logs
+
+
+def _batches(frames: Iterator[pa.RecordBatch], symbols: Symbols) -> Iterator[tuple[pa.RecordBatch, list, np.ndarray, np.ndarray]]:
+    """Small groups of documents as tokens, outcome numbers and document starts; only one group is held as words."""
     for frame in frames:
-        for lo in range(0, len(frame), 128):
-            part = frame.iloc[lo : lo + 128]
-            docs = [_tokens(t) for t in part["text"]]
-            ids = np.array([symbols[w] for d in docs for w in d], dtype=np.int64)
+        for lo in range(0, frame.num_rows, DOCUMENTS):
+            part = frame.slice(lo, DOCUMENTS)
+            docs = [_tokens(t) for t in part["text"].to_pylist()]
+            ids = np.fromiter(map(symbols.__getitem__, chain.from_iterable(docs)), dtype=np.int64)
             yield part, docs, ids, np.cumsum([0, *map(len, docs)])[:-1]
 
 
-def _summed(training: DataFrame, tables_of: Callable[[Iterator[pd.DataFrame]], np.ndarray], n: int) -> np.ndarray:
+def _summed(training: DataFrame, tables_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], n: int) -> np.ndarray:
     """Sum of the ``n`` tables (feature row, outcome) that ``tables_of`` makes of each task's documents."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        flat = tables_of(frames).astype(np.float32).reshape(-1, CHUNK * WIDTH)
-        used = np.flatnonzero(flat.any(axis=1))
-        yield pd.DataFrame({"chunk": used, "part": TaskContext.get().partitionId() // 16,
-                            "counts": [flat[c].tobytes() for c in used]})
+    def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() // 16
+        for chunk, cells in enumerate(tables_of(frames).reshape(-1, CHUNK * WIDTH)):
+            if cells.any():
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "part": [part], "counts": [cells.astype(np.float32).tobytes()]},
+                                                 schema=pa.schema({"chunk": pa.int32(), "part": pa.int32(), "counts": pa.binary()}))
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(b, dtype=np.float32) for b in frame["counts"])
@@ -117,8 +190,8 @@ def _summed(training: DataFrame, tables_of: Callable[[Iterator[pd.DataFrame]], n
 
     kind = "chunk int, part int, counts binary"
     # one set of tables for each core, however many files there are; summed in two steps, so no task holds them all
-    tasks = training.coalesce(training.sparkSession.sparkContext.defaultParallelism)
-    summed = tasks.mapInPandas(count, kind).groupBy("chunk", "part").applyInPandas(add, kind) \
+    tasks = training.select("text").coalesce(training.sparkSession.sparkContext.defaultParallelism)
+    summed = tasks.mapInArrow(count, kind).groupBy("chunk", "part").applyInPandas(add, kind) \
         .groupBy("chunk").applyInPandas(add, kind)
     out = np.zeros((n * ROWS // CHUNK, CHUNK * WIDTH), dtype=np.float32)
     for r in summed.toLocalIterator():  # as large as the weight table, whatever the corpus
@@ -133,7 +206,7 @@ def _first_counts(training: DataFrame, model: dict) -> tuple[np.ndarray, np.ndar
     """
     frequent = model["frequent"]
 
-    def tables(frames: Iterator[pd.DataFrame]) -> np.ndarray:
+    def tables(frames: Iterator[pa.RecordBatch]) -> np.ndarray:
         total, cells, waiting = np.zeros((3, ROWS * WIDTH)), ([], [], []), 0
 
         def settle() -> None:
@@ -159,39 +232,38 @@ def _first_counts(training: DataFrame, model: dict) -> tuple[np.ndarray, np.ndar
 
 
 def _counts(training: DataFrame, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Counts per step, feature row and outcome, as they occurred and as the model expects them."""
-    shared = training.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    """Counts per step, feature row and outcome, as they occurred (kept from the first pass) and as the model expects them."""
+    shared = training.sparkSession.sparkContext.broadcast({k: v for k, v in model.items() if k != "seen"})  # of fixed size
 
-    def tables(frames: Iterator[pd.DataFrame]) -> np.ndarray:
+    def tables(frames: Iterator[pa.RecordBatch]) -> np.ndarray:
         m = shared.value
-        total = np.zeros((2, 2, ROWS, WIDTH), dtype=np.float32)
+        odds, total = _odds(m), np.zeros((2, ROWS, WIDTH))
+        held, waiting = [], 0
         for _, _, ids, starts in _batches(frames, Symbols(m["frequent"])):
-            for step, rows, outcome in _steps(ids, starts):
-                total[0, step] += np.bincount((rows * WIDTH + outcome).ravel(), minlength=ROWS * WIDTH).reshape(ROWS, WIDTH)
-                for lo in range(0, len(ids), BLOCK):
-                    part = slice(lo, lo + BLOCK)
-                    chance = np.exp(_log_weights(m, step, ids[part], rows[:, part]))
-                    chance /= np.einsum("ij->i", chance)[:, None]
-                    for r in rows[:, part].astype(np.uint16):
-                        order = np.argsort(r, kind="stable")
-                        at = np.flatnonzero(np.diff(r[order].astype(np.int64), prepend=-1))
-                        total[1, step][r[order][at]] += np.add.reduceat(chance[order], at)
+            held.append(_contexts(ids, starts))
+            waiting += len(ids)
+            if waiting > WAITING:
+                _add_expected(total, odds, held)
+                waiting = 0
+        if held:
+            _add_expected(total, odds, held)
         return total
 
-    seen, expected = _summed(training, tables, 4).reshape(2, 2, ROWS, WIDTH)
+    expected = _summed(training, tables, 2)
     shared.unpersist()
-    return seen, expected
+    return model["seen"], expected
 
 
 def word_counts(training: DataFrame) -> DataFrame:
     """How often each word, and the end of a text as the empty word, occurs: ``word``, ``n``."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for lo in range(0, len(frame), 2_000):
-                found = Counter(w for t in frame["text"].iloc[lo : lo + 2_000] for w in _tokens(t))
-                yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+            for lo in range(0, frame.num_rows, 2_000):
+                found = Counter(chain.from_iterable(map(_tokens, frame["text"].slice(lo, 2_000).to_pylist())))
+                yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())},
+                                                 schema=pa.schema({"word": pa.binary(), "n": pa.int64()}))
 
-    return training.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return training.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def train(training: DataFrame, counts: DataFrame, refinements: int = 1, damping: float = 50.0) -> dict:
@@ -218,9 +290,11 @@ def train(training: DataFrame, counts: DataFrame, refinements: int = 1, damping:
              "weights": np.zeros((2, ROWS, WIDTH), dtype=np.float32)}
     for update in range(1 + refinements):
         seen, expected = _counts(training, model) if update else _first_counts(training, model)
+        model["seen"] = seen
         hold = damping * (expected + 1e-3) / (expected + 1e-3).sum(axis=2, keepdims=True)
         moved = model["weights"] + np.log((seen + hold) / (expected + hold)) / FEATURES
         model["weights"] = np.clip(moved, -20, 20).astype(np.float32)  # three of them never overflow
+    del model["seen"]
     return model
 
 
@@ -233,29 +307,26 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: dict) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = pa.schema({"at": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "logs": pa.float64(), "known": pa.float64(),
+                      "words": pa.list_(pa.binary()), "times": pa.list_(pa.int32())})
+
+    def score(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
+        odds = _odds(m)
         for part, docs_, ids, starts in _batches(frames, Symbols(m["frequent"])):
-            logs = np.zeros(len(ids))
-            held = list(_steps(ids, starts))
-            for lo in range(0, len(ids), BLOCK):
-                cut = slice(lo, lo + BLOCK)
-                for step, rows, outcome in held:
-                    table = _log_weights(m, step, ids[cut], rows[:, cut])
-                    logs[cut] += np.take_along_axis(table, outcome[cut, None], axis=1)[:, 0]
-                    logs[cut] -= np.log(np.einsum("ij->i", np.exp(table, out=table)))
+            logs = _log_scores(m, odds, ids, starts)
             own = ids < FREQUENT
             # a frequent number that no word took belongs to no text; the rest is told apart in its bucket
             known = np.where(own, np.log10(m["mass"][ids] + 1), 0.0)
             inside = np.where(own, 0.0, -np.log10(m["mass"][ids] + m["kinds"][ids] + 1))
             rare = [Counter(w for w in d if w not in m["frequent"]) for d in docs_]
-            yield pd.DataFrame({
+            yield pa.RecordBatch.from_pydict({
                 "at": part["at"], "n_tokens": [len(d) for d in docs_],
                 "n_known": np.add.reduceat((own & (m["mass"][ids] > 0)).astype(np.int64), starts),
                 "logs": np.add.reduceat(logs / np.log(10) + inside, starts), "known": np.add.reduceat(known, starts),
-                "words": [list(c) for c in rare], "times": [list(c.values()) for c in rare]})
+                "words": [list(c) for c in rare], "times": [list(c.values()) for c in rare]}, schema=kind)
 
-    scored = cut_lineage(docs.select("at", F.col("text").cast("binary").alias("text")).mapInPandas(
+    scored = cut_lineage(docs.select("at", F.col("text").cast("binary").alias("text")).mapInArrow(
         score, "at long, n_tokens long, n_known long, logs double, known double, words array<binary>, times array<int>"))
     rare = scored.select("at", F.explode(F.arrays_zip("words", "times")).alias("w")).select(
         "at", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
